@@ -31,9 +31,15 @@ RECORD_COLUMNS = (
 )
 
 
-def one_line_per_id(df: DataFrame, id_col: str = "txn_id") -> DataFrame:
-    """Drop re-delivered copies of a line: lines with one id are identical."""
-    return df.dropDuplicates([id_col])
+def one_line_per_id(df: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a line.
+
+    Lines sharing a ``txn_id`` are identical copies, so a whole-row distinct
+    keeps one per id. It runs as a hash aggregate with map-side combining,
+    which is much cheaper than keeping "the first" row per id (a sort-based
+    aggregate over text columns).
+    """
+    return df.distinct()
 
 
 def strip_quotes_all(df: DataFrame) -> DataFrame:

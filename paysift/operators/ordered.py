@@ -50,8 +50,11 @@ def value_ranks(
     bounds = distinct.groupBy(*groups).agg(
         F.percentile_approx(F.col(value_col).cast("double"), probs, 10000).alias("_bounds")
     )
+    # ``bounds`` and ``totals`` have one row per group (times ``buckets``);
+    # groups are a short caller-given list (features, labels), so both are
+    # small by construction and are broadcast.
     if groups:
-        keyed = distinct.join(bounds, groups)
+        keyed = distinct.join(F.broadcast(bounds), groups)
     else:
         keyed = distinct.crossJoin(F.broadcast(bounds))
     value = F.col(value_col)
@@ -73,7 +76,7 @@ def value_ranks(
         {f"_{k}_offset": F.coalesce(F.sum(f"_{k}_bucket").over(before), F.lit(0)) for k in names}
     ).withColumns({f"{k}_total": F.sum(f"_{k}_bucket").over(whole) for k in names})
 
-    joined = keyed.join(totals, [*groups, "_bucket"])
+    joined = keyed.join(F.broadcast(totals), [*groups, "_bucket"])
     return joined.select(
         *groups,
         value_col,

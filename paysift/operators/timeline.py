@@ -68,9 +68,9 @@ def payment_history(
         F.col("customer").isNotNull() & F.col("step").isNotNull() & F.col("amount").isNotNull()
     )
     keyed = parsed.withColumn("_slot", F.shiftright("txn_id", id_slot_bits))
-    return keyed.repartition("customer", "step", "_slot").dropDuplicates(
-        ["customer", "step", "_slot", "txn_id"]
-    )
+    # Copies of a line are identical, so a whole-row distinct removes them; it
+    # needs no further shuffle after the repartition on a subset of its keys.
+    return keyed.repartition("customer", "step", "_slot").distinct()
 
 
 def customer_sequence(h: DataFrame) -> DataFrame:

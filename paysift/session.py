@@ -36,3 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run's output."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows are written below the shared folder, so later steps that read
+    them several times (table-wide statistics, encoders, model fitting) scan
+    files instead of re-running the plan, and a lost executor does not force
+    the upstream shuffles to run again.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
