@@ -1,0 +1,188 @@
+"""As-of customer history features for arriving payments, from kept state.
+
+For every customer the stream keeps a compact summary of everything seen so
+far: the last six amounts, the last day, the running count, and counts per
+day and per merchant. A customer's first arriving payment starts from the
+summary of its stored history (a static table joined to the stream), so
+features match a batch computation over history plus arrivals. State lives
+in the streaming checkpoint and survives restarts; there is no timeout,
+because evicting a customer would reset its running counts.
+
+Rows of one customer in one micro-batch are processed in arrival order
+``(received_at, msg_id, pos)``; a payment dated before the previous one is
+kept and marked ``is_late`` (its day gap is floored at 0).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from paysift.operators.timeline import customer_sequence
+
+RECENT_ROWS = 7
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("n", T.LongType()),
+        T.StructField("last_step", T.IntegerType()),
+        T.StructField("recent", T.ArrayType(T.DoubleType())),
+        T.StructField("steps", T.ArrayType(T.IntegerType())),
+        T.StructField("step_counts", T.ArrayType(T.LongType())),
+        T.StructField("merchants", T.ArrayType(T.StringType())),
+        T.StructField("merchant_counts", T.ArrayType(T.LongType())),
+    ]
+)
+
+FEATURE_SCHEMA = T.StructType(
+    [
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("customer", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("merchant", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("txn_count_7d", T.LongType()),
+        T.StructField("amt_mean_7d", T.DoubleType()),
+        T.StructField("days_since_last_txn", T.IntegerType()),
+        T.StructField("cumulative_txn_count", T.LongType()),
+        T.StructField("same_day_txn_count", T.LongType()),
+        T.StructField("merchant_frequency", T.LongType()),
+        T.StructField("is_late", T.BooleanType()),
+    ]
+)
+
+
+def history_summary(h: DataFrame) -> DataFrame:
+    """Per customer of H: the state a stream starts from.
+
+    ``h_n`` rows, ``h_last_step``, ``h_recent`` (last six amounts in order),
+    day counts and merchant counts as parallel arrays. Every piece is an
+    aggregate; the largest arrays are bounded by a customer's distinct days
+    and merchants, never by its row count.
+    """
+    seq = customer_sequence(h)
+    tail = (
+        seq.filter(F.col("seq") > F.col("customer_txn_total") - (RECENT_ROWS - 1))
+        .groupBy("customer")
+        .agg(
+            F.count(F.lit(1)).alias("h_n_tail"),
+            F.max(F.col("customer_txn_total")).alias("h_n"),
+            F.max_by(F.col("step"), F.col("seq")).alias("h_last_step"),
+            F.transform(F.array_sort(F.collect_list(F.struct("seq", "amount"))), lambda s: s["amount"]).alias(
+                "h_recent"
+            ),
+        )
+        .drop("h_n_tail")
+    )
+    days = (
+        h.groupBy("customer", "step")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("customer")
+        .agg(F.collect_list(F.struct("step", "c")).alias("_d"))
+        .select("customer", F.col("_d.step").alias("h_steps"), F.col("_d.c").alias("h_step_counts"))
+    )
+    merchants = (
+        h.filter(F.col("merchant").isNotNull())
+        .groupBy("customer", "merchant")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("customer")
+        .agg(F.collect_list(F.struct("merchant", "c")).alias("_m"))
+        .select("customer", F.col("_m.merchant").alias("h_merchants"), F.col("_m.c").alias("h_merchant_counts"))
+    )
+    return tail.join(days, "customer").join(merchants, "customer", "left")
+
+
+def _initial_state(first: pd.Series) -> dict:
+    def arr(v):
+        return [] if v is None or (isinstance(v, float) and pd.isna(v)) else list(v)
+
+    if first.get("h_n") is None or pd.isna(first.get("h_n")):
+        return {"n": 0, "last_step": None, "recent": [], "steps": [], "step_counts": [], "merchants": [], "merchant_counts": []}
+    return {
+        "n": int(first["h_n"]),
+        "last_step": int(first["h_last_step"]),
+        "recent": [float(x) for x in arr(first["h_recent"])],
+        "steps": [int(x) for x in arr(first["h_steps"])],
+        "step_counts": [int(x) for x in arr(first["h_step_counts"])],
+        "merchants": [str(x) for x in arr(first["h_merchants"])],
+        "merchant_counts": [int(x) for x in arr(first["h_merchant_counts"])],
+    }
+
+
+def advance_customer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one customer's state with its arrivals and emit their features."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(["received_at", "msg_id", "pos"], kind="stable")
+    if state.exists:
+        n, last_step, recent, steps, step_counts, merchants, merchant_counts = state.get
+        st = {
+            "n": int(n),
+            "last_step": None if last_step is None else int(last_step),
+            "recent": list(recent or []),
+            "steps": list(steps or []),
+            "step_counts": list(step_counts or []),
+            "merchants": list(merchants or []),
+            "merchant_counts": list(merchant_counts or []),
+        }
+    else:
+        st = _initial_state(rows.iloc[0])
+    day_count = dict(zip(st["steps"], st["step_counts"]))
+    merchant_count = dict(zip(st["merchants"], st["merchant_counts"]))
+    recent = st["recent"]
+    n, last_step = st["n"], st["last_step"]
+    out = []
+    for r in rows.itertuples(index=False):
+        step = int(r.step)
+        gap = 0 if last_step is None else max(0, step - last_step)
+        late = last_step is not None and last_step > step
+        recent = (recent + [float(r.amount)])[-RECENT_ROWS:]
+        n += 1
+        day_count[step] = day_count.get(step, 0) + 1
+        merchant = r.merchant
+        if merchant is None or (isinstance(merchant, float) and pd.isna(merchant)):
+            mfreq = 0
+        else:
+            merchant_count[merchant] = merchant_count.get(merchant, 0) + 1
+            mfreq = merchant_count[merchant]
+        out.append(
+            (
+                int(r.txn_id), r.customer, step, float(r.amount), merchant if mfreq else None, r.category,
+                r.received_at, len(recent), sum(recent) / len(recent), gap, n, day_count[step], mfreq, late,
+            )
+        )
+        last_step = step
+    state.update(
+        (
+            n,
+            last_step,
+            recent[-(RECENT_ROWS - 1):],
+            list(day_count.keys()),
+            list(day_count.values()),
+            list(merchant_count.keys()),
+            list(merchant_count.values()),
+        )
+    )
+    yield pd.DataFrame(out, columns=FEATURE_SCHEMA.fieldNames())
+
+
+def customer_features_stream(payments: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach as-of history features to a stream of ingested payments.
+
+    ``payments`` is a streaming table of ingested feed payments and
+    ``summary`` the static :func:`history_summary` of stored history.
+    """
+    joined = payments.join(summary, "customer", "left")
+    return joined.groupBy("customer").applyInPandasWithState(
+        advance_customer,
+        outputStructType=FEATURE_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
