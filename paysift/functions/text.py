@@ -29,9 +29,15 @@ def parse_whole(c: Column | str) -> Column:
     """Text to int when it is a number without a fractional part, else NULL.
 
     ``12.0`` gives 12 and ``1e2`` gives 100; ``12.5`` and out-of-range values
-    give NULL.
+    give NULL. When the parsed double is already a column, prefer
+    :func:`whole_from_double` on it, so the text is parsed once.
     """
-    d = parse_decimal(c)
+    return whole_from_double(parse_decimal(c))
+
+
+def whole_from_double(d: Column | str) -> Column:
+    """A double to int when it has no fractional part and fits, else NULL."""
+    d = F.col(d) if isinstance(d, str) else d
     return F.when((d % 1) == 0, d.try_cast("int"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.text import finite_or_null, parse_decimal, parse_whole, strip_quotes
+from paysift.functions.text import finite_or_null, parse_decimal, strip_quotes, whole_from_double
 from paysift.operators.ordered import exact_quantiles
 
 # Columns parsed as numbers: whole numbers for the day and the label.
@@ -55,9 +55,8 @@ def coerce_numeric(df: DataFrame, whole=WHOLE_COLUMNS, decimal=DECIMAL_COLUMNS)
     columns double. Absent columns are skipped.
     """
     present = set(df.columns)
-    casts = {c: parse_whole(c) for c in whole if c in present}
-    casts.update({c: parse_decimal(c) for c in decimal if c in present})
-    return df.withColumns(casts)
+    parsed = df.withColumns({c: parse_decimal(c) for c in (*whole, *decimal) if c in present})
+    return parsed.withColumns({c: whole_from_double(c) for c in whole if c in present})
 
 
 def drop_unlabeled(df: DataFrame, label: str = "fraud") -> DataFrame:

@@ -4,26 +4,40 @@ Plan: history H -> positions and running totals -> row frames -> merchant
 totals -> calendar -> table-wide amount statistics -> target encodings. Two
 full shuffles carry the rows (by customer/day/slot, then by customer/block);
 everything else is a small aggregate joined back. The per-row features are
-checkpointed before the table-wide statistics and again before the
-encoders: each of those reads the rows several times (aggregate, then join
-back), and re-running the window plan for every read would cost more than
-one write.
+checkpointed before the table-wide statistics: those read the rows several
+times (aggregate, then join back), and re-running the window plan for every
+read would cost more than one write.
+
+The table-wide part is split into :func:`fit_feature_state` (statistics of
+the training table, kept with a model) and :func:`apply_feature_state`, so
+new payments are scored against the training table's statistics.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators import features as feat
 from paysift.operators.cleaning import sanitize_features
-from paysift.operators.encoding import cap_categories, fit_target_encoder, pseudo_target, target_encode, target_prior
-from paysift.operators.features import BASE_FEATURES, DERIVED_FEATURES
+from paysift.operators.encoding import (
+    OTHER,
+    fit_target_encoder,
+    pseudo_target,
+    target_encode,
+    target_prior,
+)
+from paysift.operators.features import BASE_FEATURES, DERIVED_FEATURES, EPS
+from paysift.operators.ordered import scalar_quantiles, value_ranks
 from paysift.operators.timeline import customer_merchant_totals, customer_sequence, rolling_frames, velocity_outlier
 from paysift.session import materialize
 
 ENCODED_COLUMNS = ["merchant_te", "category_te"]
 MODEL_FEATURES = BASE_FEATURES + DERIVED_FEATURES + ENCODED_COLUMNS
+MAX_MERCHANTS = 500
+KEEP_MERCHANTS = 300
 
 
 def history_features(h: DataFrame) -> DataFrame:
@@ -45,39 +59,113 @@ def history_features(h: DataFrame) -> DataFrame:
     return s
 
 
-def table_features(df: DataFrame) -> DataFrame:
-    """Add the table-wide amount features (z-score, percentile, quantile flags)."""
-    return feat.amount_quantile_flags(feat.amount_percentile(feat.amount_zscore(df)))
+@dataclass
+class FeatureState:
+    """Table-wide statistics of a training table, as small Spark tables.
 
+    ``amount_stats``: one row (mean, sd, p99, p95, p90, n). ``amount_ranks``:
+    one row per distinct training amount (value, n, n_below, n_total).
+    ``merchants``: the kept merchant list when capping applies (at most 300
+    rows; empty when there were 500 or fewer distinct merchants).
+    ``encoder`` and ``prior``: target encodings of capped merchant and
+    category and their prior.
+    """
 
-def encode_categories(df: DataFrame, target: str = "label") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cap merchants, fit target encodings and apply them.
+    amount_stats: DataFrame
+    amount_ranks: DataFrame
+    merchants: DataFrame
+    encoder: DataFrame
+    prior: DataFrame
 
-    Uses the labels when any row has one, else the pseudo target. Returns the
-    encoded rows, the encoder table and the one-row prior table.
-    """
-    capped = cap_categories(df, "merchant", out_col="_merchant_capped")
-    with_target = pseudo_target(capped, out_col="_pseudo")
-    has_labels = with_target.agg(F.count(target).alias("_labelled"))
-    chosen = with_target.crossJoin(F.broadcast(has_labels)).withColumn(
-        "_target", F.when(F.col("_labelled") > 0, F.col(target)).otherwise(F.col("_pseudo"))
+
+def fit_feature_state(rows: DataFrame, target: str = "label") -> FeatureState:
+    """Fit the table-wide statistics on materialized history-feature rows."""
+    moments = rows.agg(
+        F.avg("amount").alias("mean"), F.stddev_samp("amount").alias("sd"), F.count(F.lit(1)).alias("n")
+    )
+    cuts = scalar_quantiles(rows, "amount", [0.99, 0.95, 0.90], prefix="_p").select(
+        F.col("_p0").alias("p99"), F.col("_p1").alias("p95"), F.col("_p2").alias("p90")
     )
-    enc_input = chosen.select(F.col("_merchant_capped").alias("merchant"), "category", "_target")
-    encoder = fit_target_encoder(enc_input, ["merchant", "category"], "_target")
-    prior = target_prior(enc_input, "_target")
-    renamed = chosen.withColumnRenamed("merchant", "_merchant_raw").withColumnRenamed("_merchant_capped", "merchant")
-    encoded = target_encode(renamed, encoder, prior, ["merchant", "category"])
-    encoded = encoded.drop("merchant").withColumnRenamed("_merchant_raw", "merchant")
-    return encoded.drop("_pseudo", "_labelled", "_target"), encoder, prior
+    ranks = value_ranks(rows, "amount").select(
+        F.col("amount").alias("value"), "n", "n_below", "n_total"
+    )
+    counts = rows.filter(F.col("merchant").isNotNull()).groupBy("merchant").agg(F.count(F.lit(1)).alias("_n"))
+    n_distinct = counts.agg(F.count(F.lit(1)).alias("_d"))
+    top = counts.orderBy(F.desc("_n"), F.asc("merchant")).limit(KEEP_MERCHANTS).crossJoin(n_distinct)
+    merchants = top.filter(F.col("_d") > MAX_MERCHANTS).select("merchant")
+    merchants = materialize(merchants, "merchant_keep")
+    capped = _cap_with(rows, merchants)
+    labelled = target in rows.columns and rows.filter(F.col(target).isNotNull()).limit(1).count() > 0
+    if labelled:
+        chosen = capped.select(F.col("_merchant_capped").alias("merchant"), "category", F.col(target).alias("_target"))
+    else:
+        chosen = pseudo_target(capped, out_col="_target").select(
+            F.col("_merchant_capped").alias("merchant"), "category", "_target"
+        )
+    encoder = materialize(fit_target_encoder(chosen, ["merchant", "category"], "_target"), "encoder")
+    prior = materialize(target_prior(chosen, "_target"), "encoder_prior")
+    stats = materialize(moments.crossJoin(cuts), "amount_stats")
+    return FeatureState(stats, materialize(ranks, "amount_ranks"), merchants, encoder, prior)
+
 
+def _cap_with(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add ``_merchant_capped``: merchants outside a non-empty kept list become Other."""
+    kept = merchants.select(F.col("merchant").alias("_kept"))
+    listed = kept.agg(F.count(F.lit(1)).alias("_listed"))
+    joined = rows.join(F.broadcast(kept), rows["merchant"] == kept["_kept"], "left").crossJoin(F.broadcast(listed))
+    capped = F.when(
+        F.col("merchant").isNotNull() & (F.col("_listed") > 0) & F.col("_kept").isNull(), F.lit(OTHER)
+    ).otherwise(F.col("merchant"))
+    return joined.withColumn("_merchant_capped", capped).drop("_kept", "_listed")
 
-def feature_matrix(h: DataFrame) -> DataFrame:
-    """``txn_id``, ``customer``, ``label`` and the 66 model features of every row of H.
 
-    Features are doubles in model order; missing or non-finite values are 0.
+def _percentile_against(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Average-rank percentile of each row's amount within a fitted amount table.
+
+    Rows whose amount is in the table get exactly the table's value; other
+    amounts are placed as if inserted (weight 0 in the ranking pass).
     """
-    rows = materialize(table_features(materialize(history_features(h))))
-    encoded, _, _ = encode_categories(rows)
-    out = encoded.withColumn("step", F.col("step").cast("double"))
+    fitted = ranks.select(F.col("value").alias("amount"), F.col("n").alias("_w"))
+    probes = rows.select("amount").distinct().withColumn("_w", F.lit(0))
+    total = ranks.agg(F.max("n_total").alias("_total"))
+    placed = value_ranks(fitted.unionByName(probes), "amount", weights={"t": F.col("_w")})
+    pct = placed.crossJoin(F.broadcast(total)).select(
+        "amount",
+        F.when(F.col("t") > 0, (F.col("t_below") + (F.col("t") + 1) / 2.0) / F.col("_total"))
+        .otherwise((F.col("t_below") + 1.0) / (F.col("_total") + 1))
+        .alias("amount_percentile"),
+    )
+    return rows.join(pct, "amount", "left")
+
+
+def apply_feature_state(rows: DataFrame, state: FeatureState) -> DataFrame:
+    """Add the table-wide features and encodings to history-feature rows."""
+    a = F.col("amount")
+    out = rows.crossJoin(F.broadcast(state.amount_stats)).withColumns(
+        {
+            "amount_zscore": (a - F.col("mean")) / (F.col("sd") + F.lit(EPS)),
+            "is_very_high_amount": F.when(a > F.col("p99"), 1).otherwise(0),
+            "is_high_amount": F.when(a > F.col("p95"), 1).otherwise(0),
+            "is_medium_high_amount": F.when(a > F.col("p90"), 1).otherwise(0),
+        }
+    ).drop("mean", "sd", "p99", "p95", "p90", "n")
+    out = _percentile_against(out, state.amount_ranks)
+    out = _cap_with(out, state.merchants)
+    renamed = out.withColumnRenamed("merchant", "_merchant_raw").withColumnRenamed("_merchant_capped", "merchant")
+    encoded = target_encode(renamed, state.encoder, state.prior, ["merchant", "category"])
+    return encoded.drop("merchant").withColumnRenamed("_merchant_raw", "merchant")
+
+
+def model_inputs(rows: DataFrame) -> DataFrame:
+    """``txn_id``, ``customer``, ``label`` and the 66 features as finite doubles."""
+    out = rows.withColumn("step", F.col("step").cast("double"))
     out = sanitize_features(out, MODEL_FEATURES)
-    return out.select("txn_id", "customer", "label", *MODEL_FEATURES)
+    label = F.col("label") if "label" in rows.columns else F.lit(None).cast("int")
+    return out.select("txn_id", "customer", label.alias("label"), *MODEL_FEATURES)
+
+
+def feature_matrix(h: DataFrame) -> tuple[DataFrame, FeatureState]:
+    """The 66 model features of every row of H, and the fitted table-wide state."""
+    rows = materialize(history_features(h), "history_features")
+    state = fit_feature_state(rows)
+    return model_inputs(apply_feature_state(rows, state)), state

@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.text import parse_decimal, parse_whole, strip_quotes
+from paysift.functions.text import parse_decimal, strip_quotes, whole_from_double
 
 ID_SLOT_BITS = 20
 BLOCK_ROWS = 1 << 20
@@ -48,29 +48,44 @@ def payment_history(
     One row per ``txn_id``; customer, merchant, merchant_location (and
     category) lose surrounding quotes; step (whole number) and amount are
     parsed; rows without customer, step or amount are dropped. ``label`` is
-    the parsed fraud value when it is 0 or 1, else NULL. The output is
-    hash-partitioned on ``(customer, step, _slot)``.
+    the parsed fraud value when it is 0 or 1, else NULL.
+
+    The lines are shuffled once, on ``(customer, slot)``, and de-duplicated
+    and parsed after the shuffle: copies of a line meet in one partition,
+    parsing runs at full parallelism whatever the input file layout, and the
+    output is clustered for the per-customer windows (which partition on
+    ``(customer, step, slot)`` or ``(customer, block)`` downstream).
     """
-    cols = [
+    text = [
         F.col("txn_id"),
         strip_quotes("customer").alias("customer"),
-        parse_whole(strip_quotes("step")).alias("step"),
-        parse_decimal(strip_quotes("amount")).alias("amount"),
+        strip_quotes("step").alias("_step_text"),
+        strip_quotes("amount").alias("_amount_text"),
         strip_quotes("merchant").alias("merchant"),
         strip_quotes("merchant_location").alias("merchant_location"),
     ]
     if "category" in extra:
-        cols.append(strip_quotes("category").alias("category"))
+        text.append(strip_quotes("category").alias("category"))
     if "fraud" in extra:
-        fraud = parse_whole(strip_quotes("fraud"))
-        cols.append(F.when(fraud.isin(0, 1), fraud).alias("label"))
-    parsed = raw.select(*cols).filter(
-        F.col("customer").isNotNull() & F.col("step").isNotNull() & F.col("amount").isNotNull()
+        text.append(strip_quotes("fraud").alias("_fraud_text"))
+    lines = (
+        raw.select(*text)
+        .filter(F.col("customer").isNotNull())
+        .withColumn("_slot", F.shiftright("txn_id", id_slot_bits))
+        .repartition("customer", "_slot")
+        .distinct()
+    )
+    numbers = lines.withColumns(
+        {"_step_num": parse_decimal("_step_text"), "amount": parse_decimal("_amount_text")}
+        | ({"_fraud_num": parse_decimal("_fraud_text")} if "fraud" in extra else {})
     )
-    keyed = parsed.withColumn("_slot", F.shiftright("txn_id", id_slot_bits))
-    # Copies of a line are identical, so a whole-row distinct removes them; it
-    # needs no further shuffle after the repartition on a subset of its keys.
-    return keyed.repartition("customer", "step", "_slot").distinct()
+    typed = numbers.withColumn("step", whole_from_double("_step_num"))
+    if "fraud" in extra:
+        fraud = whole_from_double("_fraud_num")
+        typed = typed.withColumn("label", F.when(fraud.isin(0, 1), fraud))
+    keep = ["txn_id", "customer", "step", "amount", "merchant", "merchant_location"]
+    keep += [c for c in ("category", "label") if c in typed.columns]
+    return typed.filter(F.col("step").isNotNull() & F.col("amount").isNotNull()).select(*keep, "_slot")
 
 
 def customer_sequence(h: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators.cleaning import clean_transactions
+from paysift.session import materialize
 from paysift.operators.evaluation import labelled_scores, payment_labels
 from paysift.operators.features import cumulative_features, time_since_last
 from paysift.operators.scoring import blended, model_params
@@ -20,8 +21,14 @@ def raw_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The history table H: one parsed row per ``txn_id`` with a customer, step and amount."""
-    return payment_history(raw_payments(spark, base_dir))
+    """The history table H: one parsed row per ``txn_id`` with a customer, step and amount.
+
+    Written once to the shared folder: every history job reads it several
+    times (rows, per-slot totals, merchant totals, table-wide statistics),
+    and scanning parsed, column-pruned Parquet is cheaper than parsing the
+    raw text again for each read.
+    """
+    return materialize(payment_history(raw_payments(spark, base_dir)), "history")
 
 
 def sequenced(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,13 +38,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
-
-    The rows are written below the shared folder, so later steps that read
-    them several times (table-wide statistics, encoders, model fitting) scan
-    files instead of re-running the plan, and a lost executor does not force
-    the upstream shuffles to run again.
+def materialize(df, name: str = "stage"):
+    """Compute ``df`` once, write it below the shared folder and read it back.
+
+    Later steps that read the rows several times (table-wide statistics,
+    encoders, model fitting) scan Parquet files instead of re-running the
+    plan, and a lost executor does not force the upstream shuffles to run
+    again. (An eager ``DataFrame.checkpoint`` would compute the plan twice:
+    once to count and once to write.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
