@@ -114,10 +114,16 @@ def isolation_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_risk_model(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """Fit and save the model; one summary row with the saved path."""
+    """Fit and save the model; one summary row with the saved path.
+
+    Without ``out_path`` the bundle goes where the scoring jobs of this
+    session look for it, so they reuse it instead of fitting again.
+    """
     table, state = feature_table(spark, base_dir)
     model, scores, _ = train_model(table, state, version="local", **JOB_SETTINGS)
-    path = save_model(model, out_path or fresh_path(spark, "risk_model"))
+    default = _model_path(spark, base_dir, JOB_SETTINGS)
+    target = out_path or (fresh_path(spark, "risk_model") if path_exists(spark, f"{default}/metadata") else default)
+    path = save_model(model, target)
     m = model.metadata
     b = m["normalization_params"]
     t = m["threshold"]
