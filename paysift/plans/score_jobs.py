@@ -14,8 +14,13 @@ from paysift.operators import evaluation as ev
 from paysift.operators import scoring as sc
 from paysift.plans.inputs import deployed_scores, evaluation_rows, raw_payments
 from paysift.plans.reference_sql import EVALUATION_CTE, RAW_ONCE, SCORES_CTE, strip
-from paysift.functions.text import strip_quotes
+from pyspark.sql import types as T
+
+from paysift.functions.calendar import display_time, step_datetime
+from paysift.functions.text import parse_decimal, strip_quotes, whole_from_double
 from paysift.operators.cleaning import one_line_per_id
+from paysift.session import fresh_path
+from paysift.sources.tables import read_csv, write_csv
 
 CUSTOMER_FILTER = "c1999"
 LEVEL_FILTER = "High"
@@ -229,3 +234,36 @@ SCORE_DISTRIBUTION_SQL = EVALUATION_CTE + """SELECT y AS label, count(*) AS n, a
   stddev_pop(risk_score) AS std FROM EV GROUP BY y"""
 THRESHOLD_EXCEEDANCE_SQL = EVALUATION_CTE + """SELECT y AS label, count(*) AS n,
   avg(CASE WHEN risk_score > t THEN 1.0 ELSE 0.0 END) AS share_above FROM EV GROUP BY y"""
+
+
+def export_scored_csv(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Export scored payments for analysts as CSV and return the exported rows.
+
+    Columns: Time (the payment day as text), Customer ID, Amount, Merchant,
+    Category, Risk Score (3 decimals), Risk Level, Is Anomaly. Payments come
+    from the raw lines (quotes stripped, numbers parsed), scores from the
+    deployed model.
+    """
+    payments = one_line_per_id(raw_payments(spark, base_dir)).select(
+        "txn_id",
+        whole_from_double(parse_decimal(strip_quotes("step"))).alias("step"),
+        strip_quotes("customer").alias("customer"),
+        parse_decimal(strip_quotes("amount")).alias("amount"),
+        strip_quotes("merchant").alias("merchant"),
+        strip_quotes("category").alias("category"),
+    )
+    scored = deployed_scores(spark, base_dir).join(payments, "txn_id")
+    rows = scored.select(
+        display_time(step_datetime("step")).alias("Time"),
+        F.col("customer").alias("Customer ID"),
+        F.col("amount").alias("Amount"),
+        F.col("merchant").alias("Merchant"),
+        F.col("category").alias("Category"),
+        F.when(F.col("risk_score").isNotNull(), F.format_string("%.3f", "risk_score")).alias("Risk Score"),
+        F.col("risk_level").alias("Risk Level"),
+        F.when(F.col("is_anomaly"), "Yes").when(~F.col("is_anomaly"), "No").alias("Is Anomaly"),
+    )
+    path = out_path or fresh_path(spark, "scored_export")
+    write_csv(rows, path)
+    schema = T.StructType([T.StructField(c, T.DoubleType() if c == "Amount" else T.StringType()) for c in rows.columns])
+    return read_csv(spark, path, schema)

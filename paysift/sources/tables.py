@@ -94,13 +94,15 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header.
 
     Values are quoted when needed, so commas, quotes and line breaks
-    survive; NULL is an empty unquoted field and the empty string is ``""``.
-    Timestamps keep their microseconds.
+    survive; white space around values is kept; NULL is an empty unquoted
+    field and the empty string is ``""``. Timestamps keep their microseconds.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("escapeQuotes", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
         .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
         .csv(path)
@@ -115,6 +117,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
         .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
         .csv(path)
