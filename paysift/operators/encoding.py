@@ -107,8 +107,9 @@ def target_encode(
 def fit_robust_scaler(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per feature: ``median`` and ``iqr`` = p75 - p25 (an IQR of 0 becomes 1).
 
-    Exact quantiles with linear interpolation. Unlike MLlib's RobustScaler,
-    a zero IQR keeps the feature (shifted by its median) instead of erasing it.
+    Exact quantiles with linear interpolation, all features in one
+    distributed ranking pass. Unlike MLlib's RobustScaler, a zero IQR keeps
+    the feature (shifted by its median) instead of erasing it.
     """
     q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     iqr = F.col("q2") - F.col("q0")

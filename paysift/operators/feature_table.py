@@ -30,7 +30,7 @@ from paysift.operators.encoding import (
     target_prior,
 )
 from paysift.operators.features import BASE_FEATURES, DERIVED_FEATURES, EPS
-from paysift.operators.ordered import scalar_quantiles, value_ranks
+from paysift.operators.ordered import quantiles_from_ranks, value_ranks
 from paysift.operators.timeline import customer_merchant_totals, customer_sequence, rolling_frames, velocity_outlier
 from paysift.session import materialize
 
@@ -83,11 +83,12 @@ def fit_feature_state(rows: DataFrame, target: str = "label") -> FeatureState:
     moments = rows.agg(
         F.avg("amount").alias("mean"), F.stddev_samp("amount").alias("sd"), F.count(F.lit(1)).alias("n")
     )
-    cuts = scalar_quantiles(rows, "amount", [0.99, 0.95, 0.90], prefix="_p").select(
-        F.col("_p0").alias("p99"), F.col("_p1").alias("p95"), F.col("_p2").alias("p90")
+    ranks = materialize(
+        value_ranks(rows, "amount").select(F.col("amount").alias("value"), "n", "n_below", "n_total"),
+        "amount_ranks",
     )
-    ranks = value_ranks(rows, "amount").select(
-        F.col("amount").alias("value"), "n", "n_below", "n_total"
+    cuts = quantiles_from_ranks(ranks, "value", [0.99, 0.95, 0.90], prefix="_p").select(
+        F.col("_p0").alias("p99"), F.col("_p1").alias("p95"), F.col("_p2").alias("p90")
     )
     counts = rows.filter(F.col("merchant").isNotNull()).groupBy("merchant").agg(F.count(F.lit(1)).alias("_n"))
     n_distinct = counts.agg(F.count(F.lit(1)).alias("_d"))
@@ -105,7 +106,7 @@ def fit_feature_state(rows: DataFrame, target: str = "label") -> FeatureState:
     encoder = materialize(fit_target_encoder(chosen, ["merchant", "category"], "_target"), "encoder")
     prior = materialize(target_prior(chosen, "_target"), "encoder_prior")
     stats = materialize(moments.crossJoin(cuts), "amount_stats")
-    return FeatureState(stats, materialize(ranks, "amount_ranks"), merchants, encoder, prior)
+    return FeatureState(stats, ranks, merchants, encoder, prior)
 
 
 def _cap_with(rows: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -138,8 +139,21 @@ def _percentile_against(rows: DataFrame, ranks: DataFrame) -> DataFrame:
     return rows.join(pct, "amount", "left")
 
 
-def apply_feature_state(rows: DataFrame, state: FeatureState) -> DataFrame:
-    """Add the table-wide features and encodings to history-feature rows."""
+def _percentile_of_fitted(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Average-rank percentile for rows whose amounts are all in the fitted table."""
+    pct = ranks.select(
+        F.col("value").alias("amount"),
+        ((F.col("n_below") + (F.col("n") + 1) / 2.0) / F.col("n_total")).alias("amount_percentile"),
+    )
+    return rows.join(pct, "amount", "left")
+
+
+def apply_feature_state(rows: DataFrame, state: FeatureState, fitted_rows: bool = False) -> DataFrame:
+    """Add the table-wide features and encodings to history-feature rows.
+
+    ``fitted_rows`` says the rows are the ones the state was fitted on, so
+    every amount is in the rank table and a plain join gives its percentile.
+    """
     a = F.col("amount")
     out = rows.crossJoin(F.broadcast(state.amount_stats)).withColumns(
         {
@@ -149,7 +163,7 @@ def apply_feature_state(rows: DataFrame, state: FeatureState) -> DataFrame:
             "is_medium_high_amount": F.when(a > F.col("p90"), 1).otherwise(0),
         }
     ).drop("mean", "sd", "p99", "p95", "p90", "n")
-    out = _percentile_against(out, state.amount_ranks)
+    out = (_percentile_of_fitted if fitted_rows else _percentile_against)(out, state.amount_ranks)
     out = _cap_with(out, state.merchants)
     renamed = out.withColumnRenamed("merchant", "_merchant_raw").withColumnRenamed("_merchant_capped", "merchant")
     encoded = target_encode(renamed, state.encoder, state.prior, ["merchant", "category"])
@@ -168,4 +182,4 @@ def feature_matrix(h: DataFrame) -> tuple[DataFrame, FeatureState]:
     """The 66 model features of every row of H, and the fitted table-wide state."""
     rows = materialize(history_features(h), "history_features")
     state = fit_feature_state(rows)
-    return model_inputs(apply_feature_state(rows, state)), state
+    return model_inputs(apply_feature_state(rows, state, fitted_rows=True)), state

@@ -148,3 +148,27 @@ def average_rank_percentile(df: DataFrame, value_col: str, out_col: str) -> Data
         ((F.col("n_below") + (F.col("n") + 1) / 2) / F.col("n_total")).alias(out_col),
     )
     return df.join(pct, value_col, "left")
+
+
+def quantiles_from_ranks(ranks: DataFrame, value_col: str, qs: Sequence[float], prefix: str = "q") -> DataFrame:
+    """Exact quantiles (linear interpolation) from a :func:`value_ranks` table without groups.
+
+    One row with ``{prefix}0, {prefix}1, ...``; reuses a ranking already
+    computed instead of ranking the rows again.
+    """
+    below, at, total = F.col("n_below"), F.col("n"), F.col("n_total")
+    aggs = []
+    for j, q in enumerate(qs):
+        pos = F.lit(float(q)) * (total - 1)
+        lo = F.floor(pos)
+        hi = F.least(lo + 1, total - 1)
+        aggs.append(F.max(F.when((below <= lo) & (lo < below + at), F.col(value_col))).alias(f"_lo{j}"))
+        aggs.append(F.max(F.when((below <= hi) & (hi < below + at), F.col(value_col))).alias(f"_hi{j}"))
+        aggs.append(F.max(pos - lo).alias(f"_frac{j}"))
+    summary = ranks.agg(*aggs)
+    return summary.select(
+        *[
+            (F.col(f"_lo{j}") + (F.col(f"_hi{j}") - F.col(f"_lo{j}")) * F.col(f"_frac{j}")).alias(f"{prefix}{j}")
+            for j in range(len(qs))
+        ]
+    )

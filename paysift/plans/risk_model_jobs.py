@@ -19,7 +19,7 @@ from paysift.models.autoencoder import fit_autoencoder as _fit_ae
 from paysift.models.autoencoder import reconstruction_errors
 from paysift.models.bundle import RiskModel, load_model, save_model
 from paysift.models.forest import fit_isolation_forest as _fit_forest
-from paysift.models.forest import isolation_scores, pack_forest
+from paysift.models.forest import isolation_scores
 from paysift.models.pipeline import score_features, score_transactions, scaled_features, train_model
 from paysift.operators.cleaning import sample_rows
 from paysift.operators.encoding import fit_robust_scaler
