@@ -42,8 +42,13 @@ def framed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned payments table C (not written)."""
-    return clean_transactions(raw_payments(spark, base_dir))
+    """The cleaned payments table C, written once to the shared folder.
+
+    Profiles read it several times (aggregates plus the ranking pass for the
+    median); reading written rows avoids re-running the de-duplication and
+    imputation for each read.
+    """
+    return materialize(clean_transactions(raw_payments(spark, base_dir)), "clean_payments")
 
 
 def deployed_params(spark: SparkSession, base_dir: str, version: str = DEPLOYED_VERSION) -> DataFrame:
@@ -58,7 +63,12 @@ def deployed_scores(spark: SparkSession, base_dir: str, version: str = DEPLOYED_
 
 
 def evaluation_rows(spark: SparkSession, base_dir: str, version: str = DEPLOYED_VERSION) -> DataFrame:
-    """Deployed scores with both components present and a 0/1 label (column ``y``)."""
+    """Deployed scores with both components present and a 0/1 label (column ``y``).
+
+    The join of scores to labels (two large tables, shuffled on ``txn_id``)
+    runs once and is written to the shared folder; curves, AUC and reports
+    then read it several times.
+    """
     scores = read_table(spark, base_dir, "model_scores").filter(f"model_version = '{version}'")
     ev = labelled_scores(scores, payment_labels(raw_payments(spark, base_dir)))
-    return blended(ev, deployed_params(spark, base_dir, version))
+    return materialize(blended(ev, deployed_params(spark, base_dir, version)), "evaluation_rows")

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import profiling as prof
 from paysift.plans.inputs import cleaned
 from paysift.plans.reference_sql import CLEAN_CTE
-from paysift.session import fresh_path, materialize
+from paysift.session import fresh_path
 from paysift.sources.tables import CLEAN_PAYMENTS_SCHEMA, write_clean_csv
 
 
 def clean_raw_payments(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean the raw lines, write them as CSV with a header, and return the table.
 
-    The cleaned rows are written once to the session's shared folder, so
-    the CSV write and the returned table share one computation and the
-    result does not depend on re-running the cleaning.
+    The cleaned rows are written once to the session's shared folder (see
+    :func:`paysift.plans.inputs.cleaned`), so the CSV write and the returned
+    table share one computation.
     """
-    table = materialize(cleaned(spark, base_dir).select(*CLEAN_PAYMENTS_SCHEMA.fieldNames()), "clean_payments")
+    table = cleaned(spark, base_dir).select(*CLEAN_PAYMENTS_SCHEMA.fieldNames())
     write_clean_csv(table, out_path or fresh_path(spark, "clean_payments_csv"))
     return table
 

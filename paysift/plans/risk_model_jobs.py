@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from paysift.models.autoencoder import fit_autoencoder as _fit_ae
 from paysift.models.autoencoder import reconstruction_errors
-from paysift.models.bundle import RiskModel, load_model, save_model
+from paysift.models.bundle import STATE_TABLES, RiskModel, load_model, save_model
 from paysift.models.forest import fit_isolation_forest as _fit_forest
 from paysift.models.forest import isolation_scores
 from paysift.models.pipeline import score_features, score_transactions, scaled_features, train_model
 from paysift.operators.cleaning import sample_rows
 from paysift.operators.encoding import fit_robust_scaler
-from paysift.operators.feature_table import MODEL_FEATURES, feature_matrix
+from paysift.operators.feature_table import MODEL_FEATURES, FeatureState, feature_matrix
 from paysift.plans.inputs import history
 from paysift.session import fresh_path, materialize, shared_dir
 from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid_feed_payments
-from paysift.sources.tables import read_table
+from paysift.sources.tables import read_table, table_path
 from paysift.streaming.sources import path_exists
 
 # Settings of the registered jobs. The library defaults follow the reference
@@ -46,15 +46,46 @@ JOB_SETTINGS = {
 }
 
 
+def input_fingerprint(spark: SparkSession, base_dir: str, names=("payments_raw",)) -> list:
+    """Path, size and modification time of every file of the named tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
+    return sorted(out)
+
+
+def _cache_key(spark: SparkSession, base_dir: str, extra) -> str:
+    blob = json.dumps([base_dir, input_fingerprint(spark, base_dir), extra], sort_keys=True)
+    return hashlib.sha1(blob.encode()).hexdigest()[:16]
+
+
 def _model_path(spark: SparkSession, base_dir: str, settings: dict) -> str:
-    key = hashlib.sha1(json.dumps([base_dir, settings], sort_keys=True).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark).rstrip('/')}/models/{key}"
+    return f"{shared_dir(spark).rstrip('/')}/models/{_cache_key(spark, base_dir, settings)}"
+
 
+def feature_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, FeatureState]:
+    """The 66-feature table of all payments and its fitted table-wide state.
 
-def feature_table(spark: SparkSession, base_dir: str):
-    """The 66-feature table of all payments (materialized) and its fitted state."""
-    table, state = feature_matrix(history(spark, base_dir))
-    return materialize(table, "feature_table"), state
+    Built once per input (the key includes the input files' sizes and
+    modification times) and kept below the shared folder, so training,
+    scoring and audit jobs of a session share it like a feature store.
+    """
+    root = f"{shared_dir(spark).rstrip('/')}/features/{_cache_key(spark, base_dir, 'features')}"
+    if not path_exists(spark, f"{root}/_complete"):
+        table, state = feature_matrix(history(spark, base_dir))
+        table.write.mode("overwrite").parquet(f"{root}/table")
+        for name in STATE_TABLES:
+            getattr(state, name).write.mode("overwrite").parquet(f"{root}/state/{name}")
+        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{root}/_complete")
+    state = FeatureState(*[spark.read.parquet(f"{root}/state/{n}") for n in STATE_TABLES])
+    return spark.read.parquet(f"{root}/table"), state
 
 
 def fitted_model(spark: SparkSession, base_dir: str, settings: dict | None = None) -> RiskModel:
