@@ -9,7 +9,6 @@ below the session's shared folder and loaded when already present.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,10 +23,10 @@ from paysift.models.pipeline import score_features, score_transactions, scaled_f
 from paysift.operators.cleaning import sample_rows
 from paysift.operators.encoding import fit_robust_scaler
 from paysift.operators.feature_table import MODEL_FEATURES, FeatureState, feature_matrix
-from paysift.plans.inputs import history
+from paysift.plans.inputs import cache_key, history
 from paysift.session import fresh_path, materialize, shared_dir
 from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid_feed_payments
-from paysift.sources.tables import read_table, table_path
+from paysift.sources.tables import read_table
 from paysift.streaming.sources import path_exists
 
 # Settings of the registered jobs. The library defaults follow the reference
@@ -46,24 +45,8 @@ JOB_SETTINGS = {
 }
 
 
-def input_fingerprint(spark: SparkSession, base_dir: str, names=("payments_raw",)) -> list:
-    """Path, size and modification time of every file of the named tables."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            out.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
-    return sorted(out)
-
-
 def _cache_key(spark: SparkSession, base_dir: str, extra) -> str:
-    blob = json.dumps([base_dir, input_fingerprint(spark, base_dir), extra], sort_keys=True)
-    return hashlib.sha1(blob.encode()).hexdigest()[:16]
+    return cache_key(spark, base_dir, ["payments_raw"], extra)
 
 
 def _model_path(spark: SparkSession, base_dir: str, settings: dict) -> str:
