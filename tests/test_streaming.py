@@ -106,3 +106,46 @@ def test_monitor_keeps_latest_rows(spark):
     assert latest == list(range(35, 60))
     counts = spark.read.parquet(f"{scratch}/counts").orderBy(F.desc("_batch")).first()
     assert counts["total"] == 25
+
+
+def test_stream_features_equal_batch_replay_on_real_tables(spark, sf_small):
+    """Stream state over the real feed equals a batch replay of history then arrivals."""
+    from pyspark.sql import Window
+
+    from paysift.plans.inputs import history
+    from paysift.plans.stream_jobs import stream_customer_features
+
+    out = tempfile.mkdtemp(prefix="replay-")
+    got = stream_customer_features(spark, sf_small, out_dir=out)
+    feed = read_ingested(spark, f"{out}/payments")
+    past = history(spark, sf_small).select(
+        "txn_id", "customer", "step", "amount", "merchant",
+        F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("long").alias("msg_id"), F.lit(None).cast("int").alias("pos"),
+    )
+    new = feed.select("txn_id", "customer", "step", "amount", "merchant", F.lit(1).alias("src"), "received_at", "msg_id", "pos")
+    both = past.unionByName(new)
+    order = ["src", "received_at", "msg_id", "pos", "step", "txn_id"]
+    w = Window.partitionBy("customer").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag("step").over(w)
+    want = both.select(
+        "txn_id", "src",
+        F.count(F.lit(1)).over(w.rowsBetween(-6, 0)).alias("txn_count_7d"),
+        F.avg("amount").over(w.rowsBetween(-6, 0)).alias("amt_mean_7d"),
+        F.coalesce(F.greatest(F.col("step") - prev, F.lit(0)), F.lit(0)).alias("days_since_last_txn"),
+        F.row_number().over(w).alias("cumulative_txn_count"),
+        F.count(F.lit(1)).over(Window.partitionBy("customer", "step").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)).alias("same_day_txn_count"),
+        F.when(F.col("merchant").isNull(), 0).otherwise(
+            F.count(F.lit(1)).over(Window.partitionBy("customer", "merchant").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+        ).alias("merchant_frequency"),
+        F.coalesce(prev > F.col("step"), F.lit(False)).alias("is_late"),
+    ).filter(F.col("src") == 1).drop("src")
+    cols = [c for c in want.columns if c != "txn_id"]
+    a = {r["txn_id"]: r for r in got.collect()}
+    b = {r["txn_id"]: r for r in want.collect()}
+    assert a.keys() == b.keys()
+    for k, r in b.items():
+        for c in cols:
+            x, y = a[k][c], r[c]
+            assert (abs(x - y) < 1e-9) if isinstance(y, float) else x == y, (k, c, x, y)
