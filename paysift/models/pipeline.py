@@ -64,7 +64,7 @@ def train_model(
     """
     base = sample_rows(table, sample_n, seed) if sample_n else table
     base = materialize(base, "training_sample")
-    scaler = materialize(fit_robust_scaler(base, MODEL_FEATURES), "scaler")
+    scaler = materialize(fit_robust_scaler(base, MODEL_FEATURES, bounded=sample_n is not None), "scaler")
     scaled = materialize(scaled_features(base, scaler), "training_scaled")
 
     weights, losses = fit_autoencoder(scaled, epochs=epochs, batch=batch, seed=seed, shard_rows=shard_rows)

@@ -104,14 +104,16 @@ def target_encode(
     return out.drop("_prior")
 
 
-def fit_robust_scaler(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def fit_robust_scaler(df: DataFrame, cols: Sequence[str], bounded: bool = False) -> DataFrame:
     """Per feature: ``median`` and ``iqr`` = p75 - p25 (an IQR of 0 becomes 1).
 
     Exact quantiles with linear interpolation, all features in one
     distributed ranking pass. Unlike MLlib's RobustScaler, a zero IQR keeps
-    the feature (shifted by its median) instead of erasing it.
+    the feature (shifted by its median) instead of erasing it. ``bounded``
+    declares a fixed-size input (a training sample): features are then ranked
+    in parallel with one another, without splitting each feature's values.
     """
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], buckets=1 if bounded else 64)
     iqr = F.col("q2") - F.col("q0")
     return q.select(
         "feature",

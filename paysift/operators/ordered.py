@@ -46,21 +46,26 @@ def value_ranks(
     base = df.filter(F.col(value_col).isNotNull())
     distinct = base.groupBy(*groups, value_col).agg(*[F.sum(e).alias(k) for k, e in weights.items()])
 
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy(*groups).agg(
-        F.percentile_approx(F.col(value_col).cast("double"), probs, 10000).alias("_bounds")
-    )
-    # ``bounds`` and ``totals`` have one row per group (times ``buckets``);
-    # groups are a short caller-given list (features, labels), so both are
-    # small by construction and are broadcast.
-    if groups:
-        keyed = distinct.join(F.broadcast(bounds), groups)
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = distinct.groupBy(*groups).agg(
+            F.percentile_approx(F.col(value_col).cast("double"), probs, 10000).alias("_bounds")
+        )
+        # ``bounds`` and ``totals`` have one row per group (times ``buckets``);
+        # groups are a short caller-given list (features, labels), so both are
+        # small by construction and are broadcast.
+        if groups:
+            keyed = distinct.join(F.broadcast(bounds), groups)
+        else:
+            keyed = distinct.crossJoin(F.broadcast(bounds))
+        value = F.col(value_col)
+        keyed = keyed.withColumn(
+            "_bucket", F.size(F.filter("_bounds", lambda b: b < value.cast("double")))
+        ).drop("_bounds")
     else:
-        keyed = distinct.crossJoin(F.broadcast(bounds))
-    value = F.col(value_col)
-    keyed = keyed.withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < value.cast("double")))
-    ).drop("_bounds")
+        # One bucket per group: only for inputs whose size is bounded by the
+        # caller (for example a fixed-size training sample).
+        keyed = distinct.withColumn("_bucket", F.lit(0))
 
     inside = Window.partitionBy(*groups, "_bucket").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, -1
@@ -94,6 +99,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per column.
 
+    ``buckets`` splits each column's distinct values for the running sums;
+    pass 1 only when the input's size is bounded (a training sample).
+
     Output: ``feature`` (the column name), ``n`` (non-NULL values) and
     ``q0, q1, ...`` for the probabilities ``qs``. The quantile at ``q`` sits at
     position ``q*(n-1)`` (0-based) of the sorted values, interpolated between

@@ -86,7 +86,7 @@ def fitted_model(spark: SparkSession, base_dir: str, settings: dict | None = Non
 def _training_scaled(spark: SparkSession, base_dir: str, settings: dict) -> DataFrame:
     table, _ = feature_table(spark, base_dir)
     sample = materialize(sample_rows(table, settings["sample_n"], settings["seed"]), "training_sample")
-    scaler = fit_robust_scaler(sample, MODEL_FEATURES)
+    scaler = fit_robust_scaler(sample, MODEL_FEATURES, bounded=True)
     return materialize(scaled_features(sample, scaler), "training_scaled")
 
 
