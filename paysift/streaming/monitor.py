@@ -3,8 +3,8 @@
 After every micro-batch the monitor keeps the ``k`` latest scored rows by
 arrival ``(scored_at, txn_id)`` and their risk-level counts. Snapshot ``N``
 is computed from snapshot ``N - 1`` plus batch ``N`` only (at most ``k`` plus
-one batch of rows), and both tables are written as partition ``_batch=N``,
-so a re-run batch rewrites the same snapshot.
+one batch of rows), and both tables are written once as partition
+``_batch=N``, so a re-run batch finds its snapshot already written.
 """
 
 from __future__ import annotations
