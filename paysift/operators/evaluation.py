@@ -77,6 +77,15 @@ def select_threshold(
     threshold is the ``fallback_q`` quantile of the scores and the other
     columns are NULL. One row: threshold, recall_floor, precision, recall, f1.
     """
+    has_positive = df.filter(F.col(label) == 1).limit(1).count() > 0
+    if not has_positive:
+        return scalar_quantiles(df, score, [fallback_q], prefix="_q").select(
+            F.col("_q0").alias("threshold"),
+            F.lit(None).cast("double").alias("recall_floor"),
+            F.lit(None).cast("double").alias("precision"),
+            F.lit(None).cast("double").alias("recall"),
+            F.lit(None).cast("double").alias("f1"),
+        )
     curve = precision_recall_curve(df, score, label)
     best_recall = curve.agg(F.max("recall").alias("_best"))
     floor = None
@@ -86,18 +95,9 @@ def select_threshold(
         )
     chosen = best_recall.select(floor.alias("recall_floor"))
     candidates = curve.crossJoin(F.broadcast(chosen)).filter(F.col("recall") >= F.col("recall_floor"))
-    best = candidates.orderBy(F.desc("f1"), F.asc("threshold")).limit(1).select(
+    return candidates.orderBy(F.desc("f1"), F.asc("threshold")).limit(1).select(
         "threshold", "recall_floor", "precision", "recall", "f1"
     )
-    fallback = scalar_quantiles(df, score, [fallback_q], prefix="_q").select(
-        F.col("_q0").alias("threshold"),
-        F.lit(None).cast("double").alias("recall_floor"),
-        F.lit(None).cast("double").alias("precision"),
-        F.lit(None).cast("double").alias("recall"),
-        F.lit(None).cast("double").alias("f1"),
-    )
-    missing = best.agg(F.count(F.lit(1)).alias("_found")).filter(F.col("_found") == 0)
-    return best.unionByName(fallback.crossJoin(missing).drop("_found"))
 
 
 def percentile_threshold(df: DataFrame, score: str = "risk_score", q: float = 0.85) -> DataFrame:

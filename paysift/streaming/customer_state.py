@@ -118,8 +118,9 @@ def _initial_state(first: pd.Series) -> dict:
 
 def advance_customer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Update one customer's state with its arrivals and emit their features."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["received_at", "msg_id", "pos"], kind="stable")
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    rows = rows.sort_values(["received_at", "msg_id", "pos"], kind="stable").reset_index(drop=True)
     if state.exists:
         n, last_step, recent, steps, step_counts, merchants, merchant_counts = state.get
         st = {
@@ -137,26 +138,27 @@ def advance_customer(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     merchant_count = dict(zip(st["merchants"], st["merchant_counts"]))
     recent = st["recent"]
     n, last_step = st["n"], st["last_step"]
-    out = []
-    for r in rows.itertuples(index=False):
-        step = int(r.step)
-        gap = 0 if last_step is None else max(0, step - last_step)
-        late = last_step is not None and last_step > step
-        recent = (recent + [float(r.amount)])[-RECENT_ROWS:]
+    steps = rows["step"].astype("int64").tolist()
+    amounts = rows["amount"].astype("float64").tolist()
+    merchants = [None if m is None or (isinstance(m, float) and pd.isna(m)) else m for m in rows["merchant"].tolist()]
+    cols = {k: [] for k in ("txn_count_7d", "amt_mean_7d", "days_since_last_txn", "cumulative_txn_count",
+                            "same_day_txn_count", "merchant_frequency", "is_late")}
+    for step, amount, merchant in zip(steps, amounts, merchants):
+        cols["days_since_last_txn"].append(0 if last_step is None else max(0, step - last_step))
+        cols["is_late"].append(last_step is not None and last_step > step)
+        recent = (recent + [amount])[-RECENT_ROWS:]
         n += 1
         day_count[step] = day_count.get(step, 0) + 1
-        merchant = r.merchant
-        if merchant is None or (isinstance(merchant, float) and pd.isna(merchant)):
+        if merchant is None:
             mfreq = 0
         else:
             merchant_count[merchant] = merchant_count.get(merchant, 0) + 1
             mfreq = merchant_count[merchant]
-        out.append(
-            (
-                int(r.txn_id), r.customer, step, float(r.amount), merchant if mfreq else None, r.category,
-                r.received_at, len(recent), sum(recent) / len(recent), gap, n, day_count[step], mfreq, late,
-            )
-        )
+        cols["txn_count_7d"].append(len(recent))
+        cols["amt_mean_7d"].append(sum(recent) / len(recent))
+        cols["cumulative_txn_count"].append(n)
+        cols["same_day_txn_count"].append(day_count[step])
+        cols["merchant_frequency"].append(mfreq)
         last_step = step
     state.update(
         (
@@ -169,7 +171,10 @@ def advance_customer(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
             list(merchant_count.values()),
         )
     )
-    yield pd.DataFrame(out, columns=FEATURE_SCHEMA.fieldNames())
+    out = rows[["txn_id", "customer", "step", "amount", "merchant", "category", "received_at"]].copy()
+    for k, v in cols.items():
+        out[k] = v
+    yield out[FEATURE_SCHEMA.fieldNames()]
 
 
 def customer_features_stream(payments: DataFrame, summary: DataFrame) -> DataFrame:
