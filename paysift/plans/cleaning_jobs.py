@@ -11,7 +11,7 @@ from paysift.operators import cleaning as clean
 from paysift.operators import features as feat
 from paysift.operators.profiling import dataset_profile as _profile
 from paysift.plans.inputs import raw_payments
-from paysift.plans.reference_sql import RAW_ONCE, decimal, strip, whole
+from paysift.plans.duckdb_sql import RAW_ONCE, decimal, strip, whole
 from paysift.sources.feed import parse_transactions_json as _parse_json
 from paysift.sources.tables import RAW_PAYMENTS_SCHEMA, RAW_TEXT_COLUMNS, read_table
 

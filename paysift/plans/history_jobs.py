@@ -24,7 +24,7 @@ from paysift.operators.encoding import (
 from paysift.operators.timeline import customer_merchant_totals as _merchant_totals
 from paysift.operators.timeline import velocity_outlier
 from paysift.plans.inputs import framed, history, raw_payments, sequenced
-from paysift.plans.reference_sql import FRAMES_CTE, HISTORY_CTE, RAW_ONCE, strip
+from paysift.plans.duckdb_sql import FRAMES_CTE, HISTORY_CTE, RAW_ONCE, strip
 
 
 def customer_timeline(spark: SparkSession, base_dir: str) -> DataFrame:

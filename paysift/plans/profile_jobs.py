@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import profiling as prof
 from paysift.plans.inputs import cleaned
-from paysift.plans.reference_sql import CLEAN_CTE
+from paysift.plans.duckdb_sql import CLEAN_CTE
 from paysift.session import fresh_path
 from paysift.sources.tables import CLEAN_PAYMENTS_SCHEMA, write_clean_csv
 

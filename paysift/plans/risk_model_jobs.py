@@ -1,8 +1,8 @@
 """Fitting, saving and applying the risk model as jobs over a folder of tables.
 
-Training follows the reference workflow: history features on all payments,
-a reproducible sample for fitting, robust scaling, autoencoder and
-isolation forest, bounds, blend and a recall-targeted threshold. Jobs that
+Training: history features on all payments, a reproducible sample for
+fitting, robust scaling, autoencoder and isolation forest, score bounds,
+blend and a recall-targeted threshold. Jobs that
 need a fitted model share one bundle per input folder and settings, saved
 below the session's shared folder and loaded when already present.
 """
@@ -29,10 +29,10 @@ from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid
 from paysift.sources.tables import read_table
 from paysift.streaming.sources import path_exists
 
-# Settings of the registered jobs. The library defaults follow the reference
-# (40 epochs; 500 trees on 70% bootstrap samples with 80% of the features);
-# the jobs use the isolation forest paper's 100 trees of 256 rows, which
-# keeps the broadcast forest small, and fewer epochs.
+# Settings of the registered jobs. The library defaults are 40 epochs and
+# 500 trees on 70% bootstrap samples with 80% of the features; the jobs use
+# the isolation forest paper's 100 trees of 256 rows, which keeps the
+# broadcast forest small, and fewer epochs.
 JOB_SETTINGS = {
     "sample_n": 100_000,
     "seed": 42,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paysift.operators import evaluation as ev
 from paysift.operators import scoring as sc
 from paysift.plans.inputs import deployed_scores, evaluation_rows, raw_payments
-from paysift.plans.reference_sql import EVALUATION_CTE, RAW_ONCE, SCORES_CTE, strip
+from paysift.plans.duckdb_sql import EVALUATION_CTE, RAW_ONCE, SCORES_CTE, strip
 from pyspark.sql import types as T
 
 from paysift.functions.calendar import display_time, step_datetime
