@@ -31,6 +31,7 @@ def _raw(spark, rows):
 
 
 def test_cleaning_golden(spark):
+    # Made-up raw lines for the test: quoted values, a bad number, a missing label.
     rows = [
         (1, "0", "'C1'", "'2'", "F", "'M1'", "'food'", "10.0", "0", "1"),
         (2, "0", "C1", "2", "F", "M1", "food", "10.0", "0", "1"),
@@ -46,6 +47,7 @@ def test_cleaning_golden(spark):
     assert out[1]["customer"] == "C1"
 
 
+# Made-up payments for the test: two customers, a 29-day gap, repeated merchants.
 WINDOW_ROWS = [
     (1, "A", 0, "M1", 10.0), (2, "A", 0, "M2", 20.0), (3, "A", 1, "M1", 30.0), (4, "A", 3, "M3", 40.0),
     (5, "A", 10, "M1", 50.0), (6, "A", 10, "M2", 60.0), (7, "A", 11, "M4", 70.0), (8, "A", 40, "M1", 1000.0),
