@@ -128,6 +128,17 @@ def sanitize_features(df: DataFrame, cols) -> DataFrame:
     return df.withColumns(out)
 
 
+def align_features(df: DataFrame, feature_cols, keep=()) -> DataFrame:
+    """Select ``keep`` columns and the model's features in model order.
+
+    A feature the table lacks is added as 0.0, so a table from a source with
+    fewer columns (no merchant, no location) still fits the model's input.
+    """
+    present = set(df.columns)
+    feats = [F.col(c).cast("double").alias(c) if c in present else F.lit(0.0).alias(c) for c in feature_cols]
+    return df.select(*[c for c in keep if c in present], *feats)
+
+
 def sample_rows(df: DataFrame, n: int = 100000, seed: int = 42, id_col: str = "txn_id") -> DataFrame:
     """Exactly ``min(n, N)`` distinct ids' rows, chosen by a seeded hash of the id.
 

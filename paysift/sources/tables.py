@@ -8,8 +8,11 @@ declares its schema instead of inferring it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysift.session import materialize
+
 # Raw payment lines as a CSV export delivers them: every data column is text.
 RAW_PAYMENTS_SCHEMA = T.StructType(
     [
@@ -133,3 +136,22 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_clean_csv(df: DataFrame, path: str) -> str:
     """Write the cleaned payments table as CSV with a header."""
     return write_csv(df.select(*CLEAN_PAYMENTS_SCHEMA.fieldNames()), path)
+
+
+def read_transactions_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, id_col: str = "txn_id"
+) -> DataFrame:
+    """Read a payment CSV export with a header; attach arrival ids if it has none.
+
+    Without ``schema`` every column is read as text (the cleaning steps parse
+    numbers strictly). When the file has no ``id_col``, each line gets a
+    unique increasing id in file order; the result is written once below
+    the session's shared folder, so the ids stay fixed for every later read
+    and for retried tasks.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True)
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+    if id_col in df.columns:
+        return df
+    return materialize(df.select(F.monotonically_increasing_id().alias(id_col), "*"), "transactions_with_ids")

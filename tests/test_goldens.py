@@ -207,3 +207,23 @@ def test_parse_payloads(spark):
     assert got[(1, 0)]["amount"] == 12.5 and got[(2, 0)]["amount"] == 100.0
     assert got[(2, 1)]["amount"] is None and got[(2, 1)]["step"] is None
     assert got[(9, 0)]["category"] == "café"
+
+
+def test_align_features_fills_absent_columns(spark):
+    from paysift.operators.cleaning import align_features
+
+    df = spark.createDataFrame([(1, 2.0, "x")], "txn_id long, amount double, other string")
+    row = align_features(df, ["step", "amount"], keep=["txn_id"]).first()
+    assert row.asDict() == {"txn_id": 1, "step": 0.0, "amount": 2.0}
+
+
+def test_read_transactions_csv_attaches_ids(spark, tmp_path):
+    from paysift.sources.tables import read_transactions_csv
+
+    # Made-up export lines for the test.
+    path = tmp_path / "export.csv"
+    path.write_text("step,customer,amount\n0,'C1', 10.0\n1,C2,oops\n")
+    df = read_transactions_csv(spark, str(path))
+    rows = df.orderBy("txn_id").collect()
+    assert [r["customer"] for r in rows] == ["'C1'", "C2"]
+    assert rows[0]["amount"] == " 10.0" and len({r["txn_id"] for r in rows}) == 2
