@@ -227,3 +227,13 @@ def test_read_transactions_csv_attaches_ids(spark, tmp_path):
     rows = df.orderBy("txn_id").collect()
     assert [r["customer"] for r in rows] == ["'C1'", "C2"]
     assert rows[0]["amount"] == " 10.0" and len({r["txn_id"] for r in rows}) == 2
+
+
+def test_payload_ids_must_be_json_integers(spark):
+    # Made-up feed messages for the test.
+    rows = [(1, '{"txn_id": "12", "step": 3, "customer": "C1", "amount": 1}'),
+            (2, '{"txn_id": 13, "step": 3.0, "customer": "C1", "amount": 1}'),
+            (3, '[{"txn_id": "14"}, {"txn_id": 15, "step": 2}]')]
+    df = spark.createDataFrame(rows, "msg_id long, payload string")
+    got = sorted((r["msg_id"], r["pos"], r["txn_id"], r["step"]) for r in parse_transactions_json(df, keep=["msg_id"]).collect())
+    assert got == [(1, 0, None, 3), (2, 0, 13, None), (3, 0, None, None), (3, 1, 15, 2)]
