@@ -138,7 +138,3 @@ def robust_scale(df: DataFrame, scaler: DataFrame, cols: Sequence[str], suffix:
         )
     return out.drop(*[f"{c}_median" for c in cols], *[f"{c}_iqr" for c in cols])
 
-
-def scaler_values(scaler: DataFrame) -> dict[str, tuple[float, float]]:
-    """The fitted (median, iqr) per feature as plain numbers (one row per feature)."""
-    return {r["feature"]: (r["median"], r["iqr"]) for r in scaler.collect()}
