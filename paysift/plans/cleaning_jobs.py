@@ -12,6 +12,7 @@ from paysift.operators import features as feat
 from paysift.operators.profiling import dataset_profile as _profile
 from paysift.plans.inputs import raw_payments
 from paysift.plans.duckdb_sql import RAW_ONCE, decimal, strip, whole
+from paysift.plans.stream_jobs import PARSE_TRANSACTIONS_JSON_SQL as PAYLOAD_SQL
 from paysift.sources.feed import parse_transactions_json as _parse_json
 from paysift.sources.tables import RAW_PAYMENTS_SCHEMA, RAW_TEXT_COLUMNS, read_table
 
@@ -165,6 +166,8 @@ SELECT txn_id, CASE WHEN amount > -1 THEN ln(1 + amount) END AS amount_log,
   CAST(amount % 1 = 0 AS INTEGER) AS is_round_amount, CAST(amount % 100 = 0 AS INTEGER) AS is_very_round_amount
 FROM T WHERE amount IS NOT NULL"""
 
+PARSE_TRANSACTIONS_JSON_SQL = PAYLOAD_SQL
+
 DATASET_PROFILE_SQL = """SELECT count(*) AS rows, 11 AS columns,
   count(*) * 11 - (count(txn_id) + count(step) + count(customer) + count(age) + count(gender) + count(merchant)
    + count(category) + count(amount) + count(fraud) + count(merchant_location) + count(arrived_at)) AS missing_cells
