@@ -214,7 +214,7 @@ def feed_payments(feed: DataFrame) -> DataFrame:
     """Valid feed payments, once per ``txn_id`` (earliest message), as history-table rows."""
     parsed = clean_feed_text(parse_transactions_json(feed, "payload", keep=["msg_id", "received_at"]))
     first = Window.partitionBy("txn_id").orderBy("received_at", "msg_id", "pos")
-    valid = parsed.filter(valid_feed_payments(parsed)).withColumn("_n", F.row_number().over(first))
+    valid = parsed.filter(valid_feed_payments()).withColumn("_n", F.row_number().over(first))
     return valid.filter(F.col("_n") == 1).select(
         "txn_id",
         "customer",
