@@ -237,3 +237,27 @@ def test_payload_ids_must_be_json_integers(spark):
     df = spark.createDataFrame(rows, "msg_id long, payload string")
     got = sorted((r["msg_id"], r["pos"], r["txn_id"], r["step"]) for r in parse_transactions_json(df, keep=["msg_id"]).collect())
     assert got == [(1, 0, None, 3), (2, 0, 13, None), (3, 0, None, None), (3, 1, 15, 2)]
+
+
+@pytest.mark.parametrize("distinct", [500, 501])
+def test_cap_categories_at_the_cut(spark, distinct):
+    from paysift.operators.encoding import cap_categories
+
+    # Made-up merchants for the test: counts fall with the index, and the merchants
+    # at ranks 300 and 301 tie on count (smaller text wins the last kept place).
+    rows = []
+    tid = 0
+    for i in range(distinct):
+        n = 3 if i < 299 else (2 if i in (299, 300) else 1)
+        for _ in range(n):
+            tid += 1
+            rows.append((tid, f"M{i:04d}"))
+    rows.append((tid + 1, None))
+    df = spark.createDataFrame(rows, "txn_id long, merchant string")
+    out = {r["txn_id"]: r["merchant_capped"] for r in cap_categories(df, "merchant", out_col="merchant_capped").collect()}
+    kept = {v for v in out.values() if v not in (None, "Other")}
+    assert out[tid + 1] is None
+    if distinct == 500:
+        assert "Other" not in out.values() and len(kept) == 500
+    else:
+        assert len(kept) == 300 and "M0299" in kept and "M0300" not in kept
