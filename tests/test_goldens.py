@@ -261,3 +261,24 @@ def test_cap_categories_at_the_cut(spark, distinct):
         assert "Other" not in out.values() and len(kept) == 500
     else:
         assert len(kept) == 300 and "M0299" in kept and "M0300" not in kept
+
+
+def test_rare_flag_with_zero_iqr_survives_scaling(spark):
+    from paysift.operators.encoding import fit_robust_scaler, robust_scale
+
+    df = spark.createDataFrame([(i, 1.0 if i == 7 else 0.0) for i in range(20)], "txn_id long, flag double")
+    scaler = fit_robust_scaler(df, ["flag"])
+    row = scaler.first()
+    assert (row["median"], row["iqr"]) == (0.0, 1.0)
+    got = {r["txn_id"]: r["flag_scaled"] for r in robust_scale(df, scaler, ["flag"]).collect()}
+    assert got[7] == 1.0 and got[0] == 0.0
+
+
+def test_constant_bounds_normalize_to_zero_and_one(spark):
+    df = spark.createDataFrame(
+        [(0.5, 0.1, 0.2, 0.2, 0.3, 0.3), (None, 0.1, 0.2, 0.2, 0.3, 0.3)],
+        "ae_error double, if_score double, ae_min double, ae_max double, if_min double, if_max double",
+    )
+    rows = sc.normalize_scores(df).collect()
+    assert (rows[0]["ae_norm"], rows[0]["if_norm"]) == (0.0, 1.0)
+    assert rows[1]["ae_norm"] is None and rows[1]["if_norm"] == 1.0
