@@ -282,3 +282,18 @@ def test_constant_bounds_normalize_to_zero_and_one(spark):
     rows = sc.normalize_scores(df).collect()
     assert (rows[0]["ae_norm"], rows[0]["if_norm"]) == (0.0, 1.0)
     assert rows[1]["ae_norm"] is None and rows[1]["if_norm"] == 1.0
+
+
+def test_empty_table_and_single_row(spark):
+    from paysift.operators.profiling import fraud_summary, profile_clean_payments
+
+    empty = _raw(spark, [])
+    h = payment_history(empty)
+    assert rolling_frames(customer_sequence(h)).count() == 0
+    clean = clean_transactions(empty)
+    assert clean.count() == 0
+    assert fraud_summary(clean).first()["fraud_rate"] is None
+    assert profile_clean_payments(clean).first()["rows"] == 0
+    one = _history(spark, [(1, "A", 0, "M1", 10.0)])
+    r = customer_merchant_totals(rolling_frames(customer_sequence(one))).first()
+    assert (r["seq"], r["txn_count_7d"], r["amt_std_7d"], r["amount_trend_7d"], r["days_since_last_txn"]) == (1, 1, 0.0, 0.0, 0)
