@@ -56,18 +56,24 @@ def payment_history(
     output is clustered for the per-customer windows (which partition on
     ``(customer, step, slot)`` or ``(customer, block)`` downstream).
     """
+    present = set(raw.columns)
+
+    def text_col(name: str):
+        # Optional columns (merchant, location, category, label) may be absent.
+        return strip_quotes(name) if name in present else F.lit(None).cast("string")
+
     text = [
         F.col("txn_id"),
-        strip_quotes("customer").alias("customer"),
-        strip_quotes("step").alias("_step_text"),
-        strip_quotes("amount").alias("_amount_text"),
-        strip_quotes("merchant").alias("merchant"),
-        strip_quotes("merchant_location").alias("merchant_location"),
+        text_col("customer").alias("customer"),
+        text_col("step").alias("_step_text"),
+        text_col("amount").alias("_amount_text"),
+        text_col("merchant").alias("merchant"),
+        text_col("merchant_location").alias("merchant_location"),
     ]
     if "category" in extra:
-        text.append(strip_quotes("category").alias("category"))
+        text.append(text_col("category").alias("category"))
     if "fraud" in extra:
-        text.append(strip_quotes("fraud").alias("_fraud_text"))
+        text.append(text_col("fraud").alias("_fraud_text"))
     lines = (
         raw.select(*text)
         .filter(F.col("customer").isNotNull())

@@ -297,3 +297,14 @@ def test_empty_table_and_single_row(spark):
     one = _history(spark, [(1, "A", 0, "M1", 10.0)])
     r = customer_merchant_totals(rolling_frames(customer_sequence(one))).first()
     assert (r["seq"], r["txn_count_7d"], r["amt_std_7d"], r["amount_trend_7d"], r["days_since_last_txn"]) == (1, 1, 0.0, 0.0, 0)
+
+
+def test_history_without_optional_columns(spark):
+    # Made-up lines for the test, exported without merchant, location, category or label.
+    raw = spark.createDataFrame(
+        [(1, "0", "C1", "10"), (2, "1", "C1", "30"), (3, "1", "C2", "5")], "txn_id long, step string, customer string, amount string"
+    )
+    out = customer_merchant_totals(rolling_frames(customer_sequence(payment_history(raw))))
+    got = {r["txn_id"]: r for r in out.collect()}
+    assert got[2]["amt_mean_7d"] == 20.0 and got[2]["uniq_merchants_7d"] == 0
+    assert got[2]["merchant_frequency"] == 0 and got[2]["location_change_7d"] == 0.0
