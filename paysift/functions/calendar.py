@@ -13,22 +13,27 @@ from pyspark.sql import functions as F
 
 BASE_DATE = "2011-01-01"
 
+# Day numbers beyond this many days from the base (about 7,900 years) give
+# NULL instead of overflowing date and timestamp arithmetic.
+MAX_DAYS = 2_900_000
+
 
 def step_date(step: Column | str, base: str = BASE_DATE) -> Column:
     """The calendar date ``step`` days after ``base``."""
     step = F.col(step) if isinstance(step, str) else step
     _dt.date.fromisoformat(base)
-    return F.date_add(F.lit(base).cast("date"), step)
+    return F.when(F.abs(step) <= MAX_DAYS, F.date_add(F.lit(base).cast("date"), step))
 
 
 def step_datetime(step: Column | str, base: str = BASE_DATE, unit: str = "day") -> Column:
     """Midnight of ``base`` plus ``step`` days (or minutes), as TIMESTAMP_NTZ."""
     step = F.col(step) if isinstance(step, str) else step
     start = F.lit(f"{base} 00:00:00").cast("timestamp_ntz")
+    in_range = F.abs(step) <= MAX_DAYS
     if unit == "day":
-        return start + F.make_dt_interval(days=step)
+        return F.when(in_range, start + F.make_dt_interval(days=step))
     if unit == "minute":
-        return start + F.make_dt_interval(mins=step)
+        return F.when(in_range, start + F.make_dt_interval(mins=step))
     raise ValueError(f"unit must be 'day' or 'minute', not {unit!r}")
 
 

@@ -308,3 +308,12 @@ def test_history_without_optional_columns(spark):
     got = {r["txn_id"]: r for r in out.collect()}
     assert got[2]["amt_mean_7d"] == 20.0 and got[2]["uniq_merchants_7d"] == 0
     assert got[2]["merchant_frequency"] == 0 and got[2]["location_change_7d"] == 0.0
+
+
+def test_far_away_days_give_null_dates(spark):
+    from paysift.operators.features import calendar_features, step_to_datetime
+
+    df = spark.createDataFrame([(1, -1), (2, 100), (3, 2_000_000_000)], "txn_id long, step int")
+    got = {r["txn_id"]: r for r in calendar_features(step_to_datetime(df)).collect()}
+    assert got[1]["time"] == "2010-12-31 00:00:00" and got[2]["day_of_week"] == 0 and got[2]["day_of_year"] == 101
+    assert got[3]["datetime"] is None and got[3]["day_of_year"] is None
