@@ -45,11 +45,15 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > 1 and word[-1] in b".,!" and 97 <= word[-2] <= 122:
-            ids = self[word[:-1]] + self[word[-1:]]
+        stem = word.rstrip(b".,!?:;#$%&*")
+        if len(stem) < len(word) and stem and stem.decode()[-1].lower().isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha():  # a-z only: nothing to normalise or split, so the model alone gives the same ids faster
+            ids = b"".join(token.id.to_bytes(4, "little") for token in self.tokenize(word.decode()))
         else:
             ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < CACHED_WORDS:
