@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.pairs import connected_groups, with_texts
@@ -28,6 +28,8 @@ from paysift.session import materialize
 #: 24 bands of 4: of pairs with similarity 0.8, three in a million share no band.
 BANDS, BAND_ROWS = 24, 4
 COMPONENTS = BANDS * BAND_ROWS
+#: A few bands come first. They join most large groups, whose texts then need no comparison in the other bands.
+TURNS = (range(4), range(4, BANDS))
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,36 +109,36 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
                 yield _marks(batch["key"][low:high], keys, counts, high - low)
 
     marked = materialize(texts.mapInArrow(
-        marks, "key long, mark long, mark2 long, times array<long>"), "signatures")
+        marks, "key long, mark long, mark2 long, times array<int>"), "signatures")
     # texts with equal shingle counts are one; each goes on as its smallest key
     same = ["mark", "mark2"]
     alike = materialize(marked.where("times is not null").groupBy(same).agg(
         F.min("key").alias("b"), F.first("times").alias("times")), "alike")
-    bands = F.array(*[
-        F.xxhash64(F.lit(band), *[F.col("times")[band * BAND_ROWS + i] for i in range(BAND_ROWS)]) for band in range(BANDS)
-    ])
-    waiting = alike.select(F.col("b").alias("key"), F.explode(bands).alias("bucket"))
-    links, turn = None, 0
-    while True:
-        heads = waiting.groupBy("bucket").agg(F.min("key").alias("b"), F.count("*").alias("n")).where("n > 1")
-        pairs = materialize(
-            waiting.join(heads, "bucket").where("key <> b").select(F.col("key").alias("a"), "b", "bucket"), "pairs")
-        if pairs.isEmpty():
-            break
-        linked = materialize(with_texts(pairs.select("a", "b").distinct(), texts.dropDuplicates(["key"])).mapInArrow(
+    distinct = alike.select(F.col("b").alias("key"), "times")
+    links = documents.sparkSession.createDataFrame([], "a long, b long")
+    roots = waiting = None
+    turn = 0
+    while turn < len(TURNS) or not waiting.isEmpty():
+        if turn < len(TURNS):
+            buckets = distinct.select("key", F.explode(F.array(*map(_bucket, TURNS[turn]))).alias("bucket"))
+            waiting = buckets.union(waiting) if waiting is not None else buckets
+        pairs = _pairs(waiting, roots)
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        some = materialize(texts.join(materialize(keys, "keys"), "key").dropDuplicates(["key"]), "texts")
+        linked = materialize(with_texts(pairs.select("a", "b"), some).mapInArrow(
             lambda batches: _similar(batches, similarity, size), "a long, b long"), "linked")
-        links = links.union(linked) if links is not None else linked
-        # texts unlike their bucket's first one meet again in narrower buckets, under another first one
+        links = links.union(linked)
         turn += 1
-        part = F.pmod(F.xxhash64("bucket", F.lit(turn)), F.lit(COMPONENTS)).cast("int")
+        if turn <= len(TURNS):
+            roots = materialize(connected_groups(links), "roots")
+        # texts unlike the bucket's first one, which is done, meet each other in narrower buckets
+        more = [F.col("times")[F.pmod(F.xxhash64("bucket", F.lit(turn), F.lit(i)), F.lit(COMPONENTS)).cast("int")] for i in range(3)]
         waiting = materialize(
-            pairs.join(linked, ["a", "b"], "left_anti")
-            .join(alike.select(F.col("b").alias("a"), "times"), "a")
-            .select(F.col("a").alias("key"), F.xxhash64("bucket", F.col("times")[part]).alias("bucket")), "waiting")
+            pairs.join(linked, ["a", "b"], "left_anti").select(F.col("a").alias("key"), "bucket")
+            .join(distinct, "key").select("key", F.xxhash64("bucket", *more).alias("bucket")), "waiting")
+    roots = materialize(connected_groups(links), "roots")
     found = marked.join(alike.select(*same, "b"), same, "left").select("key", F.coalesce("b", "key").alias("b"))
-    if links is not None:
-        roots = materialize(connected_groups(links), "roots").withColumnRenamed("key", "b")
-        found = found.join(roots, "b", "left").select("key", F.coalesce("root", "b").alias("b"))
+    found = found.join(roots.withColumnRenamed("key", "b"), "b", "left").select("key", F.coalesce("root", "b").alias("b"))
     found = materialize(found, "found")
     sizes = materialize(found.groupBy("b").agg(F.count("*").alias("group_size")), "sizes")
     none = F.lit(-(1 << 63))
@@ -146,6 +148,20 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     )
 
 
+def _bucket(band: int) -> Column:
+    return F.xxhash64(F.lit(band), *[F.col("times")[band * BAND_ROWS + i] for i in range(BAND_ROWS)])
+
+
+def _pairs(waiting: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Each text with its bucket's first one (a, b, bucket), unless they are known to be in one group."""
+    waiting = waiting.join(roots, "key", "left") if roots is not None else waiting.withColumn("root", F.col("key"))
+    waiting = waiting.withColumn("root", F.coalesce("root", "key"))
+    heads = waiting.groupBy("bucket").agg(
+        F.min(F.struct("root", "key")).alias("head"), F.max("root").alias("top")).where("head.root <> top")
+    met = waiting.join(heads, "bucket").where("root <> head.root")
+    return materialize(met.groupBy(F.col("key").alias("a"), F.col("head.key").alias("b")).agg(F.min("bucket").alias("bucket")), "pairs")
+
+
 def _marks(ids: pa.Array, keys: np.ndarray, counts: np.ndarray, rows: int) -> pa.RecordBatch:
     """Two marks of each row's whole bag of shingles, and its signature (NULL without words)."""
     times = signatures(keys, counts, rows)
@@ -156,7 +172,7 @@ def _marks(ids: pa.Array, keys: np.ndarray, counts: np.ndarray, rows: int) -> pa
         bag = (keys & np.uint64((1 << 44) - 1)) + counts.astype(np.uint64) * _STEP
         np.add.at(total, row, mix64(bag * np.uint64(2 * turn + 1)))
         marks.append(pa.array(total.view(np.int64)))
-    flat = pa.array(times.view(np.int64).ravel())
+    flat = pa.array((mix64(times.view(np.uint64).ravel()) >> np.uint64(32)).astype(np.uint32).view(np.int32))
     empty = np.isinf(times).any(axis=1)
     lists = pa.ListArray.from_arrays(
         pa.array(np.arange(rows + 1, dtype=np.int32) * COMPONENTS), flat, mask=pa.array(empty))
