@@ -30,6 +30,10 @@ BANDS, BAND_ROWS = 24, 4
 COMPONENTS = BANDS * BAND_ROWS
 #: A few bands come first. They join most large groups, whose texts then need no comparison in the other bands.
 TURNS = (range(4), range(4, BANDS))
+#: Components that narrow a bucket whose first text was unlike the others.
+NARROWER = 5
+#: Up to so many pairs (16 bytes each), their keys go to all executors to pick out the texts.
+FEW_PAIRS = 100_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -123,16 +127,19 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
             buckets = distinct.select("key", F.explode(F.array(*map(_bucket, TURNS[turn]))).alias("bucket"))
             waiting = buckets.union(waiting) if waiting is not None else buckets
         pairs = _pairs(waiting, roots)
-        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        some = materialize(texts.join(materialize(keys, "keys"), "key").dropDuplicates(["key"]), "texts")
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
+        if pairs.count() <= FEW_PAIRS:
+            keys = F.broadcast(keys)
+        some = texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
         linked = materialize(with_texts(pairs.select("a", "b"), some).mapInArrow(
             lambda batches: _similar(batches, similarity, size), "a long, b long"), "linked")
         links = links.union(linked)
         turn += 1
-        if turn <= len(TURNS):
-            roots = materialize(connected_groups(links), "roots")
+        if turn == 1:
+            # one step towards the smallest key is enough to skip most comparisons
+            roots = materialize(links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("root")), "roots")
         # texts unlike the bucket's first one, which is done, meet each other in narrower buckets
-        more = [F.col("times")[F.pmod(F.xxhash64("bucket", F.lit(turn), F.lit(i)), F.lit(COMPONENTS)).cast("int")] for i in range(3)]
+        more = [F.col("times")[F.pmod(F.xxhash64("bucket", F.lit(turn), F.lit(i)), F.lit(COMPONENTS)).cast("int")] for i in range(NARROWER)]
         waiting = materialize(
             pairs.join(linked, ["a", "b"], "left_anti").select(F.col("a").alias("key"), "bucket")
             .join(distinct, "key").select("key", F.xxhash64("bucket", *more).alias("bucket")), "waiting")
