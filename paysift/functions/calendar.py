@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 
 BASE_DATE = "2011-01-01"
 
-# Day numbers beyond this many days from the base (about 7,900 years) give
-# NULL instead of overflowing date and timestamp arithmetic.
-MAX_DAYS = 2_900_000
+# Days that Spark's types can hold: a DATE counts days in 32 bits and a TIMESTAMP
+# microseconds in 64. Farther days give NULL instead of an overflow.
+MAX_DATE_DAYS = 2_147_000_000
+MAX_TIMESTAMP_DAYS = 106_000_000
 
 
 def step_date(step: Column | str, base: str = BASE_DATE) -> Column:
     """The calendar date ``step`` days after ``base``."""
     step = F.col(step) if isinstance(step, str) else step
     _dt.date.fromisoformat(base)
-    return F.when(F.abs(step) <= MAX_DAYS, F.date_add(F.lit(base).cast("date"), step))
+    return F.when(step.between(-MAX_DATE_DAYS, MAX_DATE_DAYS), F.date_add(F.lit(base).cast("date"), step))
 
 
 def step_datetime(step: Column | str, base: str = BASE_DATE, unit: str = "day") -> Column:
     """Midnight of ``base`` plus ``step`` days (or minutes), as TIMESTAMP_NTZ."""
     step = F.col(step) if isinstance(step, str) else step
     start = F.lit(f"{base} 00:00:00").cast("timestamp_ntz")
-    in_range = F.abs(step) <= MAX_DAYS
+    in_range = step.between(-MAX_TIMESTAMP_DAYS, MAX_TIMESTAMP_DAYS)
     if unit == "day":
         return F.when(in_range, start + F.make_dt_interval(days=step))
     if unit == "minute":
@@ -42,11 +43,6 @@ def display_time(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
-def day_of_week_monday0(d: Column) -> Column:
-    """Weekday with Monday 0 to Sunday 6."""
-    return F.weekday(d)
-
-
 def cyclical(x: Column, period: float) -> tuple[Column, Column]:
     """sin and cos of ``2*pi*x/period``."""
     angle = F.lit(2 * math.pi) * x / F.lit(float(period))

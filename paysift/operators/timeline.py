@@ -249,3 +249,27 @@ def velocity_outlier(seqd: DataFrame, q: float = 0.95) -> DataFrame:
             "high_freq_flag_30d": (v30 > pct).cast("int"),
         }
     )
+
+
+def as_of_features(seqd: DataFrame) -> DataFrame:
+    """Same-day, merchant and velocity features of each payment that see no later payment.
+
+    Takes rows numbered by :func:`customer_sequence`. Totals of whole earlier days are
+    added up first, so a window over payments never holds more than one customer's day.
+    ``high_freq_flag_30d`` follows from the row number: velocity rises up to the 30th row,
+    so exactly the 2nd to 31st lie above the 95th percentile of the rows so far.
+    """
+    day = ["customer", "merchant", "step"]
+    up_to_here = lambda keys: Window.partitionBy(*keys).orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("customer", "merchant").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.col("merchant") != ""
+    days = seqd.where(known).groupBy(*day).agg(F.count("*").alias("_n"), F.sum("amount").alias("_sum"))
+    days = days.select(*day, F.sum("_n").over(before).alias("_n"), F.sum("_sum").over(before).alias("_sum"))
+    total = lambda earlier, today: F.when(known, F.coalesce(earlier, F.lit(0)) + today).otherwise(0)
+    return seqd.join(days, day, "left").withColumns({
+        "same_day_txn_count": F.count("*").over(up_to_here(["customer", "step"])),
+        "same_day_total_amount": F.sum("amount").over(up_to_here(["customer", "step"])),
+        "merchant_frequency": total("_n", F.count("*").over(up_to_here(day))).cast("bigint"),
+        "merchant_risk_score": total("_sum", F.sum("amount").over(up_to_here(day))).cast("double"),
+        "high_freq_flag_30d": F.col("seq").between(2, LONG_ROWS + 1).cast("int"),
+    }).drop("_n", "_sum")

@@ -22,7 +22,7 @@ from paysift.operators.encoding import (
     target_prior,
 )
 from paysift.operators.timeline import customer_merchant_totals as _merchant_totals
-from paysift.operators.timeline import velocity_outlier
+from paysift.operators.timeline import as_of_features, velocity_outlier
 from paysift.plans.inputs import framed, history, raw_payments, sequenced
 from paysift.plans.duckdb_sql import FRAMES_CTE, HISTORY_CTE, RAW_ONCE, strip
 
@@ -124,6 +124,13 @@ def customer_velocity_outlier(spark: SparkSession, base_dir: str) -> DataFrame:
     return velocity_outlier(sequenced(spark, base_dir)).select("txn_id", "txn_velocity_30d", "high_freq_flag_30d")
 
 
+def as_of_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History features that see no later payment, for models that score payments as they arrive."""
+    return as_of_features(sequenced(spark, base_dir)).select(
+        "txn_id", "same_day_txn_count", "same_day_total_amount", "merchant_frequency", "merchant_risk_score", "high_freq_flag_30d"
+    )
+
+
 def velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """7- and 30-payment velocities, their ratio and the frequency flags."""
     s = sequenced(spark, base_dir).withColumns(
@@ -278,6 +285,13 @@ CUSTOMER_VELOCITY_OUTLIER_SQL = FRAMES_CTE + """, V AS (SELECT customer, txn_id,
 Q AS (SELECT customer, quantile_cont(v30, 0.95) AS q95 FROM V GROUP BY customer)
 SELECT txn_id, v30 AS txn_velocity_30d, CAST(v30 > q95 AS INTEGER) AS high_freq_flag_30d FROM V JOIN Q USING (customer)"""
 
+AS_OF_HISTORY_FEATURES_SQL = FRAMES_CTE + """SELECT txn_id, count(*) OVER d AS same_day_txn_count,
+  sum(amount) OVER d AS same_day_total_amount, CASE WHEN merchant <> '' THEN count(*) OVER m ELSE 0 END AS merchant_frequency,
+  CASE WHEN merchant <> '' THEN sum(amount) OVER m ELSE 0 END AS merchant_risk_score,
+  CAST(least(30, seq) / 30.0 > (SELECT quantile_cont(least(30, range) / 30.0, 0.95) FROM range(1, seq + 1)) AS INTEGER)
+    AS high_freq_flag_30d FROM F
+WINDOW d AS (PARTITION BY customer, step ORDER BY txn_id), m AS (PARTITION BY customer, merchant ORDER BY step, txn_id)"""
+
 VELOCITY_FEATURES_SQL = FRAMES_CTE + """, V AS (SELECT txn_id, c7 / 7.0 AS v7, c30 / 30.0 AS v30 FROM F)
 SELECT txn_id, v7 AS txn_velocity_7d, v30 AS txn_velocity_30d, v7 / (v30 + 1e-8) AS txn_freq_ratio,
   CAST(v7 > 1.5 * v30 AS INTEGER) AS freq_anomaly, CAST(v7 > 2 * v30 AS INTEGER) AS high_freq_flag_7d,

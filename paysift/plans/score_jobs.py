@@ -252,7 +252,7 @@ def export_scored_csv(spark: SparkSession, base_dir: str, out_path: str | None =
         strip_quotes("merchant").alias("merchant"),
         strip_quotes("category").alias("category"),
     )
-    scored = deployed_scores(spark, base_dir).join(payments, "txn_id")
+    scored = deployed_scores(spark, base_dir).join(payments, "txn_id", "left")  # also scores of unknown payments
     rows = scored.select(
         display_time(step_datetime("step")).alias("Time"),
         F.col("customer").alias("Customer ID"),
