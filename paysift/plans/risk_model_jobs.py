@@ -29,14 +29,14 @@ from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid
 from paysift.sources.tables import read_table
 from paysift.streaming.sources import path_exists
 
-# Settings of the registered jobs. The library defaults are 40 epochs and
-# 500 trees on 70% bootstrap samples with 80% of the features; the jobs use
-# the isolation forest paper's 100 trees of 256 rows, which keeps the
-# broadcast forest small, and fewer epochs.
+# Settings of the registered jobs, which fit on all payments. The library
+# defaults are 40 epochs and 500 trees on 70% of the rows; the jobs use the
+# isolation forest paper's 100 trees of 256 rows, which keeps the broadcast
+# forest small, and fewer epochs.
 JOB_SETTINGS = {
-    "sample_n": 100_000,
+    "sample_n": None,
     "seed": 42,
-    "epochs": 5,
+    "epochs": 10,
     "batch": 512,
     "shard_rows": 25_000,
     "trees": 100,
@@ -85,9 +85,10 @@ def fitted_model(spark: SparkSession, base_dir: str, settings: dict | None = Non
 
 def _training_scaled(spark: SparkSession, base_dir: str, settings: dict) -> DataFrame:
     table, _ = feature_table(spark, base_dir)
-    sample = materialize(sample_rows(table, settings["sample_n"], settings["seed"]), "training_sample")
-    scaler = fit_robust_scaler(sample, MODEL_FEATURES, bounded=True)
-    return materialize(scaled_features(sample, scaler), "training_scaled")
+    if settings["sample_n"]:
+        table = materialize(sample_rows(table, settings["sample_n"], settings["seed"]), "training_sample")
+    scaler = fit_robust_scaler(table, MODEL_FEATURES, bounded=bool(settings["sample_n"]))
+    return materialize(scaled_features(table, scaler), "training_scaled")
 
 
 def fit_autoencoder(spark: SparkSession, base_dir: str) -> DataFrame:
