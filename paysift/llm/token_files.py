@@ -29,7 +29,7 @@ FRAME_IDS = 1 << 19
 #: Text bytes of one shard on average; a task holds its ids, two to four bytes each.
 SHARD_BYTES = 12 << 20
 #: Words whose ids a worker remembers (about 200 bytes each); further ones are encoded each time.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 _FRAMES = "shard long, first long, used int, sizes binary, ids binary, words binary, states binary, checksum long, table binary"
 
