@@ -13,24 +13,23 @@ from pyspark.sql import functions as F
 
 BASE_DATE = "2011-01-01"
 
-# Days that Spark's types can hold: a DATE counts days in 32 bits and a TIMESTAMP
-# microseconds in 64. Farther days give NULL instead of an overflow.
-MAX_DATE_DAYS = 2_147_000_000
-MAX_TIMESTAMP_DAYS = 106_000_000
+# A TIMESTAMP counts microseconds in 64 bits, which hold about 106.7 million days.
+# Farther days give NULL, as timestamp and as date, instead of an overflow.
+MAX_DAYS = 106_000_000
 
 
 def step_date(step: Column | str, base: str = BASE_DATE) -> Column:
     """The calendar date ``step`` days after ``base``."""
     step = F.col(step) if isinstance(step, str) else step
     _dt.date.fromisoformat(base)
-    return F.when(step.between(-MAX_DATE_DAYS, MAX_DATE_DAYS), F.date_add(F.lit(base).cast("date"), step))
+    return F.when(step.between(-MAX_DAYS, MAX_DAYS), F.date_add(F.lit(base).cast("date"), step))
 
 
 def step_datetime(step: Column | str, base: str = BASE_DATE, unit: str = "day") -> Column:
     """Midnight of ``base`` plus ``step`` days (or minutes), as TIMESTAMP_NTZ."""
     step = F.col(step) if isinstance(step, str) else step
     start = F.lit(f"{base} 00:00:00").cast("timestamp_ntz")
-    in_range = step.between(-MAX_TIMESTAMP_DAYS, MAX_TIMESTAMP_DAYS)
+    in_range = step.between(-MAX_DAYS, MAX_DAYS)
     if unit == "day":
         return F.when(in_range, start + F.make_dt_interval(days=step))
     if unit == "minute":

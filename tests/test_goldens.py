@@ -317,3 +317,29 @@ def test_far_away_days_give_null_dates(spark):
     got = {r["txn_id"]: r for r in calendar_features(step_to_datetime(df)).collect()}
     assert got[1]["time"] == "2010-12-31 00:00:00" and got[2]["day_of_week"] == 0 and got[2]["day_of_year"] == 101
     assert got[3]["datetime"] is None and got[3]["day_of_year"] is None
+
+
+def test_days_beyond_the_year_9999_have_dates(spark):
+    from paysift.operators.features import calendar_features, step_to_datetime
+
+    df = spark.createDataFrame([(1, 3_000_000)], "txn_id long, step int")
+    row = calendar_features(step_to_datetime(df)).select("time", "month", "is_weekend").first()
+    assert row["time"].endswith("10224-09-21 00:00:00") and row["month"] == 9 and row["is_weekend"] is not None
+
+
+def test_text_after_a_payload_makes_it_unusable(spark):
+    # Made-up payloads: JSON followed by other text, and two objects in a row.
+    good = '{"txn_id": 1, "step": 2, "customer": "C1", "amount": 3}'
+    rows = [(1, good), (2, good + " xyz"), (3, good + good), (4, f"[{good}]"), (5, f"[{good}] x"), (6, f" {good}\n")]
+    found = parse_transactions_json(spark.createDataFrame(rows, "msg_id long, payload string"), keep=["msg_id"])
+    assert sorted(r["msg_id"] for r in found.collect()) == [1, 4, 6]
+
+
+def test_every_row_can_reach_the_forest(spark):
+    from paysift.models.forest import fit_isolation_forest
+
+    df = spark.range(2000).selectExpr("id AS txn_id", "array(double(id), double(id % 7)) AS features")
+    nodes, settings = fit_isolation_forest(df, trees=40, max_samples=200, max_features=1.0)
+    sizes = [r["size"] for r in nodes.where("node = 0").collect()]
+    assert len(sizes) == 40 and settings["max_samples"] == 200
+    assert 170 < sum(sizes) / 40 < 230
