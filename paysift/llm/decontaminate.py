@@ -71,21 +71,21 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            raw = data.tobytes()
+            bounds = list(pairwise(offsets.tolist()))
             hits = [[] for _ in range(batch.num_rows)]
             items = [set() for _ in hits]
             words = []
             for block in blocks:
                 automaton = _automaton(block, window)
-                for row, (low, high) in enumerate(pairwise(offsets.tolist())):
-                    split = raw[low:high].translate(NORMAL).split(b" ")
+                for row, (low, high) in enumerate(bounds):
+                    split = data[low:high].tobytes().translate(NORMAL).split(b" ")
                     plain = b" ".join([b"", *filter(None, split), b""]).decode()
                     if len(words) <= row:
                         words.append(max(plain.count(" ") - 1, 0))
                     for end, (size, held) in automaton.iter(plain) if automaton else ():
                         hits[row].append((end, size))
                         items[row] |= held
-            rows = [_spans(raw[low:high], found) for (low, high), found in zip(pairwise(offsets.tolist()), hits, strict=True)]
+            rows = [_spans(data[low:high].tobytes() if found else b"", found) for (low, high), found in zip(bounds, hits, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(words, pa.int64()), pa.array([n for n, _ in rows], pa.int64()),
                 pa.array([sorted(found - {None}) for found in items], pa.list_(pa.int64())),
