@@ -4,9 +4,10 @@ Training: feature table -> reproducible sample -> robust scaler ->
 autoencoder and isolation forest (fitted on executors) -> score bounds ->
 blended score -> recall-targeted threshold -> bundle.
 
-Scoring: new payments are placed after their customers' real history (a
-semi-join of the stored history to the batch's customers), the history
-features are computed over both, and only the new rows are kept; the
+Scoring: new payments are sorted into their customers' real history (a
+semi-join of the stored history to the batch's customers), by arrival if they
+carry it, else by day. History features never look at later payments, in training
+or scoring. They are computed over both, and only the new rows are kept; the
 training table's statistics, encodings and scaler are applied, both models
 score the rows, and the blend is compared with the model's threshold.
 """
@@ -127,7 +128,8 @@ def score_transactions(new: DataFrame, history: DataFrame, model: RiskModel) ->
 
     ``new`` and ``history`` have the history-table columns (``txn_id``,
     ``customer``, ``step``, ``amount``, ``merchant``, ``merchant_location``,
-    ``category``, ``_slot``). Only history of the batch's customers is read
+    ``category``, ``_slot``), and those that arrived from a feed also the ones of
+    :func:`paysift.operators.timeline.in_arrival_order`. Only history of the batch's customers is read
     (a semi-join); an unknown customer is scored as a first payment.
     """
     customers = new.select("customer").distinct()

@@ -113,7 +113,7 @@ def fit_robust_scaler(df: DataFrame, cols: Sequence[str], bounded: bool = False)
     declares a fixed-size input (a training sample): features are then ranked
     in parallel with one another, without splitting each feature's values.
     """
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], buckets=1 if bounded else 64)
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], buckets=1 if bounded else None)
     iqr = F.col("q2") - F.col("q0")
     return q.select(
         "feature",

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from paysift.operators import features as feat
 from paysift.operators.cleaning import sanitize_features
 from paysift.operators.encoding import (
-    OTHER,
     fit_target_encoder,
     pseudo_target,
     target_encode,
@@ -31,24 +30,21 @@ from paysift.operators.encoding import (
 )
 from paysift.operators.features import BASE_FEATURES, DERIVED_FEATURES, EPS
 from paysift.operators.ordered import quantiles_from_ranks, value_ranks
-from paysift.operators.timeline import customer_merchant_totals, customer_sequence, rolling_frames, velocity_outlier
+from paysift.operators.timeline import as_of_features, customer_sequence, rolling_frames
 from paysift.session import materialize
 
 ENCODED_COLUMNS = ["merchant_te", "category_te"]
 MODEL_FEATURES = BASE_FEATURES + DERIVED_FEATURES + ENCODED_COLUMNS
-MAX_MERCHANTS = 500
-KEEP_MERCHANTS = 300
 
 
 def history_features(h: DataFrame) -> DataFrame:
-    """All per-payment history, calendar and row-formula features of H."""
+    """All per-payment history, calendar and row-formula features of H, blind to later payments."""
     s = feat.cumulative_features(customer_sequence(h))
     s = feat.time_since_last(s)
-    s = velocity_outlier(s)
+    s = as_of_features(s)
     s = rolling_frames(s)
-    s = customer_merchant_totals(s)
     s = feat.cyclical_features(feat.calendar_features(s))
-    s = feat.velocity_features(s.drop("txn_velocity_30d"))
+    s = feat.velocity_features(s)
     s = feat.amount_deviation(s)
     s = feat.amount_dispersion(s)
     s = feat.amount_shape(s)
@@ -65,15 +61,12 @@ class FeatureState:
 
     ``amount_stats``: one row (mean, sd, p99, p95, p90, n). ``amount_ranks``:
     one row per distinct training amount (value, n, n_below, n_total).
-    ``merchants``: the kept merchant list when capping applies (at most 300
-    rows; empty when there were 500 or fewer distinct merchants).
-    ``encoder`` and ``prior``: target encodings of capped merchant and
-    category and their prior.
+    ``encoder`` and ``prior``: target encodings of merchant and category, and
+    the prior that unseen ones get.
     """
 
     amount_stats: DataFrame
     amount_ranks: DataFrame
-    merchants: DataFrame
     encoder: DataFrame
     prior: DataFrame
 
@@ -90,34 +83,13 @@ def fit_feature_state(rows: DataFrame, target: str = "label") -> FeatureState:
     cuts = quantiles_from_ranks(ranks, "value", [0.99, 0.95, 0.90], prefix="_p").select(
         F.col("_p0").alias("p99"), F.col("_p1").alias("p95"), F.col("_p2").alias("p90")
     )
-    counts = rows.filter(F.col("merchant").isNotNull()).groupBy("merchant").agg(F.count(F.lit(1)).alias("_n"))
-    n_distinct = counts.agg(F.count(F.lit(1)).alias("_d"))
-    top = counts.orderBy(F.desc("_n"), F.asc("merchant")).limit(KEEP_MERCHANTS).crossJoin(n_distinct)
-    merchants = top.filter(F.col("_d") > MAX_MERCHANTS).select("merchant")
-    merchants = materialize(merchants, "merchant_keep")
-    capped = _cap_with(rows, merchants)
     labelled = target in rows.columns and rows.filter(F.col(target).isNotNull()).limit(1).count() > 0
-    if labelled:
-        chosen = capped.select(F.col("_merchant_capped").alias("merchant"), "category", F.col(target).alias("_target"))
-    else:
-        chosen = pseudo_target(capped, out_col="_target").select(
-            F.col("_merchant_capped").alias("merchant"), "category", "_target"
-        )
+    chosen = rows.withColumn("_target", F.col(target)) if labelled else pseudo_target(rows, out_col="_target")
+    chosen = chosen.select("merchant", "category", "_target")
     encoder = materialize(fit_target_encoder(chosen, ["merchant", "category"], "_target"), "encoder")
     prior = materialize(target_prior(chosen, "_target"), "encoder_prior")
     stats = materialize(moments.crossJoin(cuts), "amount_stats")
-    return FeatureState(stats, ranks, merchants, encoder, prior)
-
-
-def _cap_with(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add ``_merchant_capped``: merchants outside a non-empty kept list become Other."""
-    kept = merchants.select(F.col("merchant").alias("_kept"))
-    listed = kept.agg(F.count(F.lit(1)).alias("_listed"))
-    joined = rows.join(F.broadcast(kept), rows["merchant"] == kept["_kept"], "left").crossJoin(F.broadcast(listed))
-    capped = F.when(
-        F.col("merchant").isNotNull() & (F.col("_listed") > 0) & F.col("_kept").isNull(), F.lit(OTHER)
-    ).otherwise(F.col("merchant"))
-    return joined.withColumn("_merchant_capped", capped).drop("_kept", "_listed")
+    return FeatureState(stats, ranks, encoder, prior)
 
 
 def _percentile_against(rows: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -164,10 +136,7 @@ def apply_feature_state(rows: DataFrame, state: FeatureState, fitted_rows: bool
         }
     ).drop("mean", "sd", "p99", "p95", "p90", "n")
     out = (_percentile_of_fitted if fitted_rows else _percentile_against)(out, state.amount_ranks)
-    out = _cap_with(out, state.merchants)
-    renamed = out.withColumnRenamed("merchant", "_merchant_raw").withColumnRenamed("_merchant_capped", "merchant")
-    encoded = target_encode(renamed, state.encoder, state.prior, ["merchant", "category"])
-    return encoded.drop("merchant").withColumnRenamed("_merchant_raw", "merchant")
+    return target_encode(out, state.encoder, state.prior, ["merchant", "category"])
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:

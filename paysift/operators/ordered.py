@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Fewest buckets; a session with more shuffle partitions gets as many buckets.
 DEFAULT_BUCKETS = 64
 
 
@@ -31,7 +32,7 @@ def value_ranks(
     value_col: str,
     weights: Mapping[str, Column] | None = None,
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per distinct ``(group, value)``: weight sums at the value, below it, and in total.
 
@@ -40,6 +41,7 @@ def value_ranks(
     at this value), ``w_below`` (sum over strictly smaller values of the same
     group) and ``w_total`` (sum over the group). NULL values are ignored.
     """
+    buckets = buckets or max(DEFAULT_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     weights = dict(weights or {"n": F.lit(1)})
     groups = list(group_cols)
     names = list(weights)
@@ -95,7 +97,7 @@ def exact_quantiles(
     df: DataFrame,
     cols: Sequence[str],
     qs: Sequence[float],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per column.
 

@@ -13,8 +13,8 @@ be one enormous task. The plan here keeps every group bounded:
   ``2**id_slot_bits`` ids, so no group is larger than that. Re-delivered
   copies of a line fall into the same partition and are dropped there,
   without another shuffle.
-* A small per-slot count/sum table gets running totals per customer (one row
-  per slot, not per payment); each payment's global position ``seq`` and
+* A per-slot count/sum table gets running totals per customer (one row of a few
+  numbers per customer, day and slot; a busy customer's rows shrink most); each payment's global position ``seq`` and
   running amount are its slot's offset plus its rank inside the slot.
 * Row frames are computed in blocks of ``block_rows`` consecutive positions
   of one customer. Each block also receives the last 29 rows of the block
@@ -94,6 +94,19 @@ def payment_history(
     return typed.filter(F.col("step").isNotNull() & F.col("amount").isNotNull()).select(*keep, "_slot")
 
 
+def in_arrival_order(payments: DataFrame) -> DataFrame:
+    """Mark payments as following all stored ones, in ``(received_at, msg_id, pos)`` order.
+
+    ``_day`` numbers minutes of arrival above every possible step, so that
+    :func:`customer_sequence` can sort stored and arrived payments together.
+    A missing ``received_at`` comes first.
+    """
+    minute = F.date_diff("received_at", F.lit("1970-01-01")).cast("long") * 1440 + F.hour("received_at") * 60 + F.minute("received_at")
+    return payments.withColumns(
+        {"_day": F.lit(1 << 33) + F.coalesce(minute, F.lit(-(1 << 32))), "_slot": F.lit(0).cast("long")}
+    )
+
+
 def customer_sequence(h: DataFrame) -> DataFrame:
     """Add each payment's position and running totals within its customer.
 
@@ -102,46 +115,54 @@ def customer_sequence(h: DataFrame) -> DataFrame:
     0 on the first one), ``same_day_txn_count`` / ``same_day_total_amount``
     (the customer's whole day, later rows included) and
     ``customer_txn_total`` (the customer's row count).
+
+    With rows from :func:`in_arrival_order` those follow the stored ones as they
+    arrived; a gap is then never below 0, and the same-day columns cover a minute
+    of arrival: take them from :func:`as_of_features`.
     """
+    period, order, last = "step", ["txn_id"], F.first("step")
+    if "_day" in h.columns:
+        h = h.withColumn("_day", F.coalesce("_day", F.col("step").cast("long")))
+        period, order = "_day", ["received_at", "msg_id", "pos", "txn_id"]
+        last = F.max_by("step", F.struct(*order))
     slots = (
-        h.groupBy("customer", "step", "_slot")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amt"))
+        h.groupBy("customer", period, "_slot")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amt"), last.alias("_last_step"))
         .repartition("customer")
     )
-    ordered = Window.partitionBy("customer").orderBy("step", "_slot")
+    ordered = Window.partitionBy("customer").orderBy(period, "_slot")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    day = Window.partitionBy("customer", "step")
+    day = Window.partitionBy("customer", period)
     whole = Window.partitionBy("customer")
     slots = slots.select(
         "customer",
-        "step",
+        period,
         "_slot",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_amt").over(before), F.lit(0.0)).alias("_amt_before"),
-        F.lag("step").over(ordered).alias("_prev_step"),
+        F.lag("_last_step").over(ordered).alias("_prev_step"),
         F.sum("_n").over(day).alias("same_day_txn_count"),
         F.sum("_amt").over(day).alias("same_day_total_amount"),
         F.sum("_n").over(whole).alias("customer_txn_total"),
     )
 
-    inside = Window.partitionBy("customer", "step", "_slot").orderBy("txn_id")
+    inside = Window.partitionBy("customer", period, "_slot").orderBy(*order)
     rows = h.withColumns(
         {
             "_rank": F.row_number().over(inside),
+            "_step_inside": F.lag("step").over(inside),
             "_amt_run": F.sum("amount").over(inside.rowsBetween(Window.unboundedPreceding, 0)),
         }
     )
-    joined = rows.join(slots, ["customer", "step", "_slot"])
-    gap = F.when(F.col("_rank") > 1, F.lit(0)).otherwise(
-        F.coalesce(F.col("step") - F.col("_prev_step"), F.lit(0))
-    )
+    joined = rows.join(slots, ["customer", period, "_slot"])
+    gap = F.greatest(F.col("step") - F.coalesce("_step_inside", "_prev_step"), F.lit(0))
     return joined.withColumns(
         {
             "seq": F.col("_n_before") + F.col("_rank"),
             "cumulative_amount": F.col("_amt_before") + F.col("_amt_run"),
             "days_since_last_txn": gap.cast("int"),
         }
-    ).drop("_rank", "_amt_run", "_n_before", "_amt_before", "_prev_step")
+    ).drop("_rank", "_step_inside", "_amt_run", "_n_before", "_amt_before", "_prev_step")
 
 
 def _non_empty(c: str):
@@ -259,9 +280,10 @@ def as_of_features(seqd: DataFrame) -> DataFrame:
     ``high_freq_flag_30d`` follows from the row number: velocity rises up to the 30th row,
     so exactly the 2nd to 31st lie above the 95th percentile of the rows so far.
     """
-    day = ["customer", "merchant", "step"]
-    up_to_here = lambda keys: Window.partitionBy(*keys).orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("customer", "merchant").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    period = "_day" if "_day" in seqd.columns else "step"
+    day = ["customer", "merchant", period]
+    up_to_here = lambda keys: Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("customer", "merchant").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
     known = F.col("merchant") != ""
     days = seqd.where(known).groupBy(*day).agg(F.count("*").alias("_n"), F.sum("amount").alias("_sum"))
     days = days.select(*day, F.sum("_n").over(before).alias("_n"), F.sum("_sum").over(before).alias("_sum"))

@@ -22,24 +22,32 @@ from paysift.models.forest import isolation_scores
 from paysift.models.pipeline import score_features, score_transactions, scaled_features, train_model
 from paysift.operators.cleaning import sample_rows
 from paysift.operators.encoding import fit_robust_scaler
-from paysift.operators.feature_table import MODEL_FEATURES, FeatureState, feature_matrix
-from paysift.plans.inputs import cache_key, history
+from paysift.operators.evaluation import binary_metrics, confusion_matrix, prediction_results
+from paysift.operators.feature_table import (
+    MODEL_FEATURES,
+    FeatureState,
+    apply_feature_state,
+    feature_matrix,
+    fit_feature_state,
+    history_features,
+    model_inputs,
+)
+from paysift.operators.timeline import ID_SLOT_BITS, in_arrival_order
+from paysift.plans.inputs import cache_key, cleaned, history
 from paysift.session import fresh_path, materialize, shared_dir
 from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid_feed_payments
 from paysift.sources.tables import read_table
 from paysift.streaming.sources import path_exists
 
-# Settings of the registered jobs, which fit on all payments. The library
-# defaults are 40 epochs and 500 trees on 70% of the rows; the jobs use the
-# isolation forest paper's 100 trees of 256 rows, which keeps the broadcast
-# forest small, and fewer epochs.
+# The jobs fit on all payments. Each tree takes the isolation forest paper's 256
+# rows, which keeps the broadcast forest small.
 JOB_SETTINGS = {
     "sample_n": None,
     "seed": 42,
-    "epochs": 10,
+    "epochs": 40,
     "batch": 512,
     "shard_rows": 25_000,
-    "trees": 100,
+    "trees": 500,
     "max_samples": 256,
     "max_features": 0.8,
 }
@@ -53,6 +61,17 @@ def _model_path(spark: SparkSession, base_dir: str, settings: dict) -> str:
     return f"{shared_dir(spark).rstrip('/')}/models/{_cache_key(spark, base_dir, settings)}"
 
 
+def labelled_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned payments with a customer and a step, as history rows."""
+    rows = cleaned(spark, base_dir).where("customer is not null and step is not null and amount is not null")
+    optional = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in ("merchant", "merchant_location", "category")]
+    fraud = F.col("fraud").cast("int") if "fraud" in rows.columns else F.lit(None).cast("int")
+    return rows.select(
+        "txn_id", "customer", F.col("step").cast("int").alias("step"), "amount", *optional,
+        F.when(fraud.isin(0, 1), fraud).alias("label"), F.shiftright("txn_id", ID_SLOT_BITS).alias("_slot"),
+    )
+
+
 def feature_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, FeatureState]:
     """The 66-feature table of all payments and its fitted table-wide state.
 
@@ -60,9 +79,9 @@ def feature_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Featur
     modification times) and kept below the shared folder, so training,
     scoring and audit jobs of a session share it like a feature store.
     """
-    root = f"{shared_dir(spark).rstrip('/')}/features/{_cache_key(spark, base_dir, 'features')}"
+    root = f"{shared_dir(spark).rstrip('/')}/features/{_cache_key(spark, base_dir, 'as_of_features')}"
     if not path_exists(spark, f"{root}/_complete"):
-        table, state = feature_matrix(history(spark, base_dir))
+        table, state = feature_matrix(labelled_history(spark, base_dir))
         table.write.mode("overwrite").parquet(f"{root}/table")
         for name in STATE_TABLES:
             getattr(state, name).write.mode("overwrite").parquet(f"{root}/state/{name}")
@@ -182,60 +201,69 @@ def save_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def explain_scores(spark: SparkSession, base_dir: str, version: str = "v3") -> DataFrame:
     """Audit table per payment: feature values, component scores, bounds and threshold.
 
-    ``features`` maps each feature name to its value, in the order the
-    registry records for ``version`` (its ``merchant`` and ``category``
-    entries are the encoded columns); features it does not list follow.
+    ``features`` holds the values in the order that the registry records for
+    ``version``; its ``merchant`` and ``category`` entries are the encoded columns.
     Scores, bounds and threshold come from the fitted model.
     """
     model = fitted_model(spark, base_dir)
     listed = read_table(spark, base_dir, "model_registry").filter(F.col("model_version") == version).first()
-    ours = {c: c for c in MODEL_FEATURES}
-    ours.update({"merchant": "merchant_te", "category": "category_te"})
-    order = [n for n in (listed["feature_cols"] if listed else []) if n in ours]
-    order += [n for n in ours if n not in order and ours[n] not in {ours[o] for o in order}]
+    encoded = {"merchant": "merchant_te", "category": "category_te"}
+    order = [encoded.get(name, name) for name in listed["feature_cols"]] if listed else MODEL_FEATURES
     table, _ = feature_table(spark, base_dir)
-    scored = score_features(table, model).join(table.select("txn_id", *MODEL_FEATURES), "txn_id")
-    features = F.create_map(*[x for n in order for x in (F.lit(n), F.col(ours[n]))])
-    b = model.metadata["normalization_params"]
-    return scored.select(
-        "txn_id",
-        features.alias("features"),
-        "ae_error",
-        "if_score",
-        "ae_norm",
-        "if_norm",
-        "risk_score",
-        "risk_level",
-        F.struct(*[F.lit(float(b[k])).alias(k) for k in ("ae_min", "ae_max", "if_min", "if_max")]).alias("bounds"),
+    rows = table.withColumn("values", F.array(*order))
+    bounds = model.metadata["normalization_params"]
+    return score_features(rows, model, keep=("txn_id", "values")).select(
+        "txn_id", F.col("values").alias("features"), "ae_error", "if_score", "ae_norm", "if_norm", "risk_score",
+        *[F.lit(float(bounds[k])).alias(k) for k in ("ae_min", "ae_max", "if_min", "if_max")],
         F.lit(model.threshold).alias("threshold"),
     )
 
 
+def backtest_risk_model(spark: SparkSession, base_dir: str, last_step: int = 364) -> DataFrame:
+    """Train on payments up to ``last_step`` (the first year) and evaluate on all later ones.
+
+    Encodings, amount statistics, scaler, models, bounds and threshold see training rows
+    only. Returns one row of counts and rates; the results per payment are written below
+    the shared folder.
+    """
+    rows = materialize(history_features(labelled_history(spark, base_dir)), "backtest_history")
+    past, later = rows.where(F.col("step") <= last_step), rows.where(F.col("step") > last_step)
+    state = fit_feature_state(past)
+    model, _, _ = train_model(
+        model_inputs(apply_feature_state(past, state, fitted_rows=True)), state, version="backtest", **JOB_SETTINGS)
+    scored = score_features(materialize(model_inputs(apply_feature_state(later, state)), "backtest_features"), model)
+    results = materialize(prediction_results(scored, label="label"), "backtest_results")
+    results = results.withColumn("threshold", F.lit(model.threshold))
+    cells = confusion_matrix(results, label="actual_fraud")
+    return cells.crossJoin(binary_metrics(cells)).select(
+        (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("total_transactions"),
+        (F.col("tp") + F.col("fn")).alias("actual_fraud_cases"), (F.col("tp") + F.col("fp")).alias("predicted_anomalies"),
+        F.lit(model.threshold).alias("threshold"), F.col("tp").alias("true_positives"), F.col("fp").alias("false_positives"),
+        F.col("fn").alias("false_negatives"), F.col("tn").alias("true_negatives"), "precision", "recall", "accuracy",
+    )
+
+
+def arrived_rows(payments: DataFrame) -> DataFrame:
+    """Ingested feed payments as history rows that follow the stored ones in order of arrival."""
+    return in_arrival_order(payments.select(
+        "txn_id", "customer", "step", "amount", "merchant", F.lit(None).cast("string").alias("merchant_location"),
+        "category", F.lit(None).cast("int").alias("label"), "received_at", "msg_id", "pos",
+    ))
+
+
 def feed_payments(feed: DataFrame) -> DataFrame:
     """Valid feed payments, once per ``txn_id`` (earliest message), as history-table rows."""
     parsed = clean_feed_text(parse_transactions_json(feed, "payload", keep=["msg_id", "received_at"]))
     first = Window.partitionBy("txn_id").orderBy("received_at", "msg_id", "pos")
     valid = parsed.filter(valid_feed_payments()).withColumn("_n", F.row_number().over(first))
-    return valid.filter(F.col("_n") == 1).select(
-        "txn_id",
-        "customer",
-        "step",
-        "amount",
-        "merchant",
-        F.lit(None).cast("string").alias("merchant_location"),
-        "category",
-        F.lit(None).cast("int").alias("label"),
-        F.shiftright("txn_id", 20).alias("_slot"),
-        "msg_id",
-        "received_at",
-    )
+    return arrived_rows(valid.filter(F.col("_n") == 1))
 
 
 def score_payment_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the feed's payments with the saved model and each customer's real history."""
     model = fitted_model(spark, base_dir)
     new = feed_payments(read_table(spark, base_dir, "payment_feed"))
-    scored = score_transactions(new.drop("msg_id", "received_at"), history(spark, base_dir), model)
+    scored = score_transactions(new, history(spark, base_dir), model)
     return scored.select(
         "txn_id", "customer", "risk_score", "risk_level", "is_anomaly", "threshold", "action", "ae_error", "if_score"
     )
