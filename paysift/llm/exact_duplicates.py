@@ -62,13 +62,16 @@ def exact_duplicates(documents: DataFrame, primes: tuple[int, ...] = PRIMES) ->
     """doc_id, keep_id, group_size, kept and text_sha256 for every input row.
 
     Of equal texts the row with the largest doc_id is kept. NULL counts as an empty
-    text. Rows that repeat a doc_id and its text are all marked alike. A missing
-    doc_id is smaller than any other. Other columns are ignored.
+    text. Rows that repeat a doc_id and its text are all marked alike; with another text,
+    the row is a document of its own. A missing doc_id is smaller than any other. Other
+    columns are ignored.
     """
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    ).withColumn("hash", F.xxhash64("text"))
+    # rows that share a doc_id may hold different texts, so both name a row
+    row = F.struct("key", "hash")
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,26 +83,28 @@ def exact_duplicates(documents: DataFrame, primes: tuple[int, ...] = PRIMES) ->
                 rows.append((marks[0] << 32 | marks[-1], len(text), hashlib.sha256(text).hexdigest()))
             mark, length, digest = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(mark, pa.int64()), pa.array(length, pa.int64()), pa.array(digest, pa.string())],
-                ["key", "mark", "length", "text_sha256"],
+                [batch["key"], batch["hash"], pa.array(mark, pa.int64()), pa.array(length, pa.int64()), pa.array(digest, pa.string())],
+                ["key", "hash", "mark", "length", "text_sha256"],
             )
 
-    rest = materialize(texts.mapInArrow(prints, "key long, mark long, length long, text_sha256 string"), "prints")
+    rest = materialize(texts.mapInArrow(prints, "key long, hash long, mark long, length long, text_sha256 string"), "prints")
     same, out = ["mark", "length"], None
     while True:
-        groups = materialize(rest.groupBy(same).agg(F.max("key").alias("b"), F.count("*").alias("n")), "groups")
-        members = rest.join(groups, same)
-        copies = members.where("n > 1 and key <> b").select(F.col("key").alias("a"), "b").distinct()
-        differ = materialize(with_texts(copies, texts).mapInArrow(_different, "key long, b long"), "differ")
+        groups = materialize(rest.groupBy(same).agg(F.max(row).alias("b"), F.count("*").alias("n")), "groups")
+        members = rest.join(groups, same).withColumn("a", row)
+        copies = members.where("n > 1 and a <> b").select("a", "b").distinct()
+        keys = copies.select(F.col("a").alias("key")).union(copies.select("b"))
+        some = texts.select(row.alias("key"), "text").join(keys, "key", "left_semi").dropDuplicates(["key"])
+        differ = materialize(with_texts(copies, some).mapInArrow(_different, copies.schema), "differ")
         met = not differ.isEmpty()
         if met:
             # fingerprints met by chance: texts unlike the representative go on as groups of their own
-            unlike = materialize(members.join(differ, ["key", "b"], "left_semi"), "unlike")
+            unlike = materialize(members.join(differ, ["a", "b"], "left_semi"), "unlike")
             fewer = unlike.groupBy(same).agg(F.count("*").alias("gone"))
-            members = members.join(differ, ["key", "b"], "left_anti").join(fewer, same, "left")
+            members = members.join(differ, ["a", "b"], "left_anti").join(fewer, same, "left")
             members = members.withColumn("n", F.col("n") - F.coalesce("gone", F.lit(0)))
             rest = unlike.select(*rest.columns)
-        found = members.select("key", "b", "n", "text_sha256")
+        found = members.select("key", F.col("b.key").alias("b"), "n", "text_sha256")
         out = out.union(found) if out is not None else found
         if not met:
             break
@@ -122,4 +127,4 @@ def _different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 a[i : i + CHUNK].tobytes().lower() != b[i : i + CHUNK].tobytes().lower() for i in range(0, len(a), CHUNK)
             ))
         keep = pa.array(unlike, pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["key", "b"])
+        yield pa.RecordBatch.from_arrays([batch["a"].filter(keep), batch["b"].filter(keep)], ["a", "b"])
