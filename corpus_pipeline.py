@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, base_dir)``, works on all that its predecessor kept
 and returns a DataFrame, which ``run`` writes as Parquet and reads again. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, further ones included. A doc_id may be missing
+or repeated: a document is what its doc_id and its text name together.
 """
 
 from __future__ import annotations
@@ -21,23 +22,35 @@ from paysift.session import fresh_path, materialize
 LEAST_COVERAGE = 0.3
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of doc_id and text."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts without letters and those in no language of the labelled documents; ``lang`` becomes the one found."""
-    found = identify_language(docs, fit_languages(docs)).where(f"lang_pred <> 'und' and coverage >= {LEAST_COVERAGE}")
-    found = found.select("doc_id", "lang_pred").dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    rows = _named(docs)
+    found = identify_language(_texts(rows), fit_languages(docs)).where(f"lang_pred <> 'und' and coverage >= {LEAST_COVERAGE}")
+    found = found.select(F.col("doc_id").alias("_row"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_row"])
+    return rows.join(found, "_row").withColumn("lang", F.col("_lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept.distinct(), "doc_id").select(*docs.columns)
+    """Keep one document of each group of near copies; a repeated row counts as one."""
+    rows = _named(docs)
+    kept = near_duplicates(_texts(rows)).where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.dropDuplicates(["_row"]).join(kept, "_row").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter one."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _named(docs)
+    hits = benchmark_hits(_texts(rows), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    return rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
