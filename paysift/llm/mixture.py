@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.words import slices, utf8, word_bounds
@@ -77,14 +77,13 @@ def count_words(documents: DataFrame) -> DataFrame:
             sizes = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([batch["key"], batch["mark"], batch["source"], pa.array(sizes, pa.int64())], ["key", "mark", "source", "size"])
 
-    return _keyed(documents).select("key", "mark", F.col("source").cast("string").alias("source"), "text").mapInArrow(
+    texts = documents.select(_key().alias("key"), F.xxhash64("text").alias("mark"), F.col("source").cast("string"), F.col("text").cast("string"))
+    return texts.mapInArrow(
         count, "key long, mark long, source string, size long").dropDuplicates(["key", "mark", "source"])
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.withColumns({
-        "text": F.col("text").cast("string"), "key": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))),
-        "mark": F.xxhash64("text")})
+def _key() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
 
 
 def plan_mixture(
@@ -155,15 +154,16 @@ def mixed_texts(documents: DataFrame, taken: DataFrame) -> DataFrame:
     end), and ``n_chars`` its length; other columns are those of the document.
     """
     uses = taken.groupBy("key", "mark", "source", "turn").agg(
-        F.sort_array(F.collect_list(F.struct("first", "upto"))).alias("ranges")).withColumnRenamed("source", "_source")
-    texts = _keyed(documents).dropDuplicates(["key", "mark", "source"])
-    same = F.col("source").cast("string").eqNullSafe(F.col("_source"))
+        F.sort_array(F.collect_list(F.struct("first", "upto"))).alias("ranges")).toDF("_key", "_mark", "_source", "_turn", "_ranges")
+    texts = documents.withColumns({"_key": _key(), "_mark": F.xxhash64("text"), "_from": F.col("source").cast("string")})
+    texts = texts.dropDuplicates(["_key", "_mark", "_from"])
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([_cut(t.encode(), r) for t, r in zip(text, ranges, strict=True)], dtype=object)
 
-    joined = texts.join(uses, ["key", "mark"]).where(same).withColumn("text", cut("text", "ranges"))
+    joined = texts.join(uses, ["_key", "_mark"]).where(F.col("_from").eqNullSafe(F.col("_source"))).withColumn(
+        "text", cut(F.col("text").cast("string"), "_ranges"))
     changed = {"n_chars": F.length("text").cast("long")} if "n_chars" in documents.columns else {}
     return joined.withColumns(changed).select(*documents.columns)
 

@@ -25,7 +25,8 @@ def found(spark, rows, **how):
 
 
 ROWS = [(1, "Ab c"), (2, "aB C"), (3, "ab c "), (4, None), (5, ""), (6, "É"), (7, "é"), (8, "x" * 200_000),
-        (9, "X" * 200_000), (10, "x" * 199_999 + "y"), (11, "solo"), (11, "solo"), (None, "lost"), (12, "lost")]
+        (9, "X" * 200_000), (10, "x" * 199_999 + "y"), (11, "solo"), (11, "solo"), (None, "lost"), (12, "lost"),
+        (2, "solo"), (11, "another"), (11, "Another"), (13, "another")]
 
 
 def test_groups(spark):
