@@ -37,7 +37,8 @@ def one_line_per_id(df: DataFrame) -> DataFrame:
     Lines sharing a ``txn_id`` are identical copies, so a whole-row distinct
     keeps one per id. It runs as a hash aggregate with map-side combining,
     which is much cheaper than keeping "the first" row per id (a sort-based
-    aggregate over text columns).
+    aggregate over text columns). Select the columns you need first: all of
+    them are shuffled.
     """
     return df.distinct()
 

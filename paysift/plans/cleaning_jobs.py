@@ -17,12 +17,14 @@ from paysift.sources.feed import parse_transactions_json as _parse_json
 from paysift.sources.tables import RAW_PAYMENTS_SCHEMA, RAW_TEXT_COLUMNS, read_table
 
 
-def _once(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean.one_line_per_id(raw_payments(spark, base_dir))
+def _once(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Raw lines without re-delivered copies: txn_id and the named columns, or all of them."""
+    lines = raw_payments(spark, base_dir)
+    return clean.one_line_per_id(lines.select("txn_id", *columns) if columns else lines)
 
 
-def _typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean.coerce_numeric(clean.strip_quotes_all(_once(spark, base_dir)))
+def _typed(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return clean.coerce_numeric(clean.strip_quotes_all(_once(spark, base_dir, *columns)))
 
 
 def strip_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def strip_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """step, age, amount and fraud parsed as numbers; bad values NULL."""
-    return _typed(spark, base_dir).select("txn_id", "step", "age", "amount", "fraud")
+    return _typed(spark, base_dir, "step", "age", "amount", "fraud")
 
 
 def drop_unlabeled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,13 +50,13 @@ def drop_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing age and amount filled with the column medians."""
-    typed = _typed(spark, base_dir).select("txn_id", "age", "amount")
+    typed = _typed(spark, base_dir, "age", "amount")
     return clean.impute_median(typed, ("age", "amount"))
 
 
 def sanitize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """step, age and amount as doubles, anything unusable 0.0."""
-    stripped = clean.strip_quotes_all(_once(spark, base_dir)).select("txn_id", "step", "age", "amount")
+    stripped = clean.strip_quotes_all(_once(spark, base_dir, "step", "age", "amount"))
     return clean.sanitize_features(stripped, ["step", "age", "amount"])
 
 
@@ -71,7 +73,7 @@ def parse_transactions_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stepped(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _once(spark, base_dir).select("txn_id", parse_whole(unquote("step")).alias("step"))
+    return _once(spark, base_dir, "step").select("txn_id", parse_whole(unquote("step")).alias("step"))
 
 
 def step_to_datetime(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def cyclical_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def amount_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log amount and round-amount flags."""
-    a = _once(spark, base_dir).select("txn_id", parse_decimal(unquote("amount")).alias("amount"))
+    a = _once(spark, base_dir, "amount").select("txn_id", parse_decimal(unquote("amount")).alias("amount"))
     return feat.amount_shape(a.filter(F.col("amount").isNotNull())).select(
         "txn_id", "amount_log", "is_round_amount", "is_very_round_amount"
     )

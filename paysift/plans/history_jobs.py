@@ -199,7 +199,7 @@ def contamination_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cap_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchants beyond the 300 most frequent become Other (above 500 distinct)."""
-    raw = one_line_per_id(raw_payments(spark, base_dir)).select("txn_id", strip_quotes("merchant").alias("merchant"))
+    raw = one_line_per_id(raw_payments(spark, base_dir).select("txn_id", strip_quotes("merchant").alias("merchant")))
     return _cap(raw, "merchant", out_col="merchant_capped").select("txn_id", "merchant_capped")
 
 

@@ -46,10 +46,13 @@ def derived_table(spark: SparkSession, base_dir: str, name: str, inputs, build,
 
     The parsed history, the cleaned payments and the labelled scores are
     each read by many jobs; like a curated layer of a lakehouse they are
-    written once (the key includes the input files' sizes and modification
-    times, so changed inputs are rebuilt) and every later job scans them.
+    written once in each Spark application (the key includes the input files'
+    sizes and modification times, so changed inputs are rebuilt) and every later
+    job scans them. Other applications build their own, so none reads rows of an
+    older release or overwrites a table in use.
     """
-    root = f"{shared_dir(spark).rstrip('/')}/derived/{name}-{cache_key(spark, base_dir, inputs, extra)}"
+    key = cache_key(spark, base_dir, inputs, [extra, spark.sparkContext.applicationId])
+    root = f"{shared_dir(spark).rstrip('/')}/derived/{name}-{key}"
     if not path_exists(spark, f"{root}/_SUCCESS"):
         build().write.mode("overwrite").parquet(root)
     return spark.read.parquet(root)

@@ -79,7 +79,7 @@ def feature_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Featur
     modification times) and kept below the shared folder, so training,
     scoring and audit jobs of a session share it like a feature store.
     """
-    root = f"{shared_dir(spark).rstrip('/')}/features/{_cache_key(spark, base_dir, 'as_of_features')}"
+    root = f"{shared_dir(spark).rstrip('/')}/features/{_cache_key(spark, base_dir, ['as_of_features', spark.sparkContext.applicationId])}"
     if not path_exists(spark, f"{root}/_complete"):
         table, state = feature_matrix(labelled_history(spark, base_dir))
         table.write.mode("overwrite").parquet(f"{root}/table")

@@ -70,8 +70,8 @@ def filter_scored(
     spark: SparkSession, base_dir: str, customer: str = CUSTOMER_FILTER, level: str = LEVEL_FILTER
 ) -> DataFrame:
     """Scored payments of customers matching a substring, at one risk level."""
-    customers = one_line_per_id(raw_payments(spark, base_dir)).select(
-        "txn_id", strip_quotes("customer").alias("customer")
+    customers = one_line_per_id(
+        raw_payments(spark, base_dir).select("txn_id", strip_quotes("customer").alias("customer"))
     )
     scored = deployed_scores(spark, base_dir).join(customers, "txn_id", "left")
     return sc.filter_scored(scored, customer, level).select("txn_id", "customer", "risk_score", "risk_level")
@@ -244,14 +244,14 @@ def export_scored_csv(spark: SparkSession, base_dir: str, out_path: str | None =
     from the raw lines (quotes stripped, numbers parsed), scores from the
     deployed model.
     """
-    payments = one_line_per_id(raw_payments(spark, base_dir)).select(
+    payments = one_line_per_id(raw_payments(spark, base_dir).select(
         "txn_id",
         whole_from_double(parse_decimal(strip_quotes("step"))).alias("step"),
         strip_quotes("customer").alias("customer"),
         parse_decimal(strip_quotes("amount")).alias("amount"),
         strip_quotes("merchant").alias("merchant"),
         strip_quotes("category").alias("category"),
-    )
+    ))
     scored = deployed_scores(spark, base_dir).join(payments, "txn_id", "left")  # also scores of unknown payments
     rows = scored.select(
         display_time(step_datetime("step")).alias("Time"),
@@ -266,4 +266,4 @@ def export_scored_csv(spark: SparkSession, base_dir: str, out_path: str | None =
     path = out_path or fresh_path(spark, "scored_export")
     write_csv(rows, path)
     schema = T.StructType([T.StructField(c, T.DoubleType() if c == "Amount" else T.StringType()) for c in rows.columns])
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, schema, multi_line=True)

@@ -113,13 +113,17 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header under a declared schema (no inference)."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header under a declared schema (no inference).
+
+    Values that hold line breaks need ``multi_line``. Spark then reads each file in
+    one task, so it suits exports in many files, not one huge file.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
@@ -128,9 +132,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_payments_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read raw payment lines exported as CSV back into the all-text table."""
-    return read_csv(spark, path, RAW_PAYMENTS_SCHEMA)
+    return read_csv(spark, path, RAW_PAYMENTS_SCHEMA, multi_line)
 
 
 def write_clean_csv(df: DataFrame, path: str) -> str:
@@ -139,7 +143,7 @@ def write_clean_csv(df: DataFrame, path: str) -> str:
 
 
 def read_transactions_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, id_col: str = "txn_id"
+    spark: SparkSession, path: str, schema: T.StructType | None = None, id_col: str = "txn_id", multi_line: bool = False
 ) -> DataFrame:
     """Read a payment CSV export with a header; attach arrival ids if it has none.
 
@@ -149,7 +153,7 @@ def read_transactions_csv(
     the session's shared folder, so the ids stay fixed for every later read
     and for retried tasks.
     """
-    reader = spark.read.option("header", True).option("multiLine", True)
+    reader = spark.read.option("header", True).option("multiLine", multi_line)
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     if id_col in df.columns:

@@ -229,6 +229,26 @@ def test_read_transactions_csv_attaches_ids(spark, tmp_path):
     assert rows[0]["amount"] == " 10.0" and len({r["txn_id"] for r in rows}) == 2
 
 
+def test_csv_values_with_line_breaks_need_multi_line(spark, tmp_path):
+    from paysift.sources.tables import read_csv, write_csv
+
+    # Made-up merchant name for the test.
+    df = spark.createDataFrame([("M1\nSouth", 1), ("M2", 2)], "merchant string, n int")
+    path = write_csv(df, str(tmp_path / "lines"))
+    assert sorted(map(tuple, read_csv(spark, path, df.schema, multi_line=True).collect())) == [("M1\nSouth", 1), ("M2", 2)]
+    assert read_csv(spark, path, df.schema).count() == 3
+
+
+def test_features_of_all_payments_in_the_saved_order(spark, sf_small):
+    from paysift.plans.model_jobs import align_features, build_feature_table
+    from paysift.sources.tables import read_table
+
+    names = read_table(spark, sf_small, "model_registry").where("model_version = 'v3'").first()["feature_cols"]
+    found = align_features(spark, sf_small)
+    assert found.columns == ["txn_id", *names]
+    assert found.count() == build_feature_table(spark, sf_small).count() > 0
+
+
 def test_payload_ids_must_be_json_integers(spark):
     # Made-up feed messages for the test.
     rows = [(1, '{"txn_id": "12", "step": 3, "customer": "C1", "amount": 1}'),
