@@ -9,7 +9,9 @@ weight axis is cut into ranges 0-1, 1-2, 2-4, 4-8 and so on, each a process
 of its own, and a count of w takes part in those points that lie below w. Each
 component of a signature is the time of the first point that falls to it, so two
 texts agree in a component with a chance equal to their similarity. Bands of
-components name buckets, and the texts of a bucket are compared with one of them.
+components name buckets. The texts of a bucket are first compared with its most
+central one, which joins most groups. Where a bucket still holds several groups, the
+texts outside its largest one are compared with all others, many at once.
 """
 
 from __future__ import annotations
@@ -28,12 +30,12 @@ from paysift.session import materialize
 #: 24 bands of 4: of pairs with similarity 0.8, three in a million share no band.
 BANDS, BAND_ROWS = 24, 4
 COMPONENTS = BANDS * BAND_ROWS
-#: A few bands come first. They join most large groups, whose texts then need no comparison in the other bands.
-TURNS = (range(4), range(4, BANDS))
-#: Components that narrow a bucket whose first text was unlike the others.
-NARROWER = 5
-#: Up to so many pairs (16 bytes each), their keys go to all executors to pick out the texts.
-FEW_PAIRS = 100_000
+#: Texts, and bytes of text, of a bucket's part. Any two parts of a bucket are compared in one task.
+PART_TEXTS, PART_BYTES = 1024, 1 << 20
+#: Shingles that are compared at once.
+_COLUMNS = 2048
+#: Up to so many keys (8 bytes each) go to all executors to pick out their texts.
+FEW_KEYS = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,31 +121,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     alike = materialize(marked.where("times is not null").groupBy(same).agg(
         F.min("key").alias("b"), F.first("times").alias("times")), "alike")
     distinct = alike.select(F.col("b").alias("key"), "times")
-    links = documents.sparkSession.createDataFrame([], "a long, b long")
-    roots = waiting = None
-    turn = 0
-    while turn < len(TURNS) or not waiting.isEmpty():
-        if turn < len(TURNS):
-            buckets = distinct.select("key", F.explode(F.array(*map(_bucket, TURNS[turn]))).alias("bucket"))
-            waiting = buckets.union(waiting) if waiting is not None else buckets
-        pairs = _pairs(waiting, roots)
-        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
-        if pairs.count() <= FEW_PAIRS:
-            keys = F.broadcast(keys)
-        some = texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
-        linked = materialize(with_texts(pairs.select("a", "b"), some).mapInArrow(
-            lambda batches: _similar(batches, similarity, size), "a long, b long"), "linked")
-        links = links.union(linked)
-        turn += 1
-        if turn == 1:
-            # one step towards the smallest key is enough to skip most comparisons
-            roots = materialize(links.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("root")), "roots")
-        # texts unlike the bucket's first one, which is done, meet each other in narrower buckets
-        more = [F.col("times")[F.pmod(F.xxhash64("bucket", F.lit(turn), F.lit(i)), F.lit(COMPONENTS)).cast("int")] for i in range(NARROWER)]
-        waiting = materialize(
-            pairs.join(linked, ["a", "b"], "left_anti").select(F.col("a").alias("key"), "bucket")
-            .join(distinct, "key").select("key", F.xxhash64("bucket", *more).alias("bucket")), "waiting")
-    roots = materialize(connected_groups(links), "roots")
+    roots = _linked_groups(distinct, texts, similarity, size)
     found = marked.join(alike.select(*same, "b"), same, "left").select("key", F.coalesce("b", "key").alias("b"))
     found = found.join(roots.withColumnRenamed("key", "b"), "b", "left").select("key", F.coalesce("root", "b").alias("b"))
     found = materialize(found, "found")
@@ -159,14 +137,69 @@ def _bucket(band: int) -> Column:
     return F.xxhash64(F.lit(band), *[F.col("times")[band * BAND_ROWS + i] for i in range(BAND_ROWS)])
 
 
-def _pairs(waiting: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Each text with its bucket's first one (a, b, bucket), unless they are known to be in one group."""
-    waiting = waiting.join(roots, "key", "left") if roots is not None else waiting.withColumn("root", F.col("key"))
-    waiting = waiting.withColumn("root", F.coalesce("root", "key"))
-    heads = waiting.groupBy("bucket").agg(
-        F.min(F.struct("root", "key")).alias("head"), F.max("root").alias("top")).where("head.root <> top")
-    met = waiting.join(heads, "bucket").where("root <> head.root")
-    return materialize(met.groupBy(F.col("key").alias("a"), F.col("head.key").alias("b")).agg(F.min("bucket").alias("bucket")), "pairs")
+def _linked_groups(distinct: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """``key`` and ``root`` of all texts that are linked to others."""
+    buckets = distinct.select("key", F.explode(F.array(*map(_bucket, range(BANDS)))).alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(buckets.join(shared, "bucket"), "shared")
+    # a text that many others were made from shares more and larger buckets than they do
+    central = materialize(shared.groupBy("key").agg(F.sum("n").alias("central")), "central")
+    keys = central.select("key")
+    texts = texts.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, "key", "left_semi")
+    texts = materialize(texts.dropDuplicates(["key"]), "texts")
+    heads = shared.join(central, "key").groupBy("bucket").agg(F.max(F.struct("central", "key"))["key"].alias("head"))
+    heads = materialize(heads, "heads")
+    members = shared.join(heads, "bucket").where("key <> head").select("key", "bucket", "head")
+    pairs = materialize(members.select(F.greatest("key", "head").alias("a"), F.least("key", "head").alias("b")).distinct(), "pairs")
+    links = materialize(with_texts(pairs, texts).mapInArrow(
+        lambda batches: _similar(batches, similarity, size), "a long, b long"), "linked")
+    # the heads have met all others of their buckets
+    members = members.join(connected_groups(links), "key", "left").select("key", "bucket", F.coalesce("root", "key").alias("root"))
+    members = members.join(texts.select("key", F.octet_length("text").alias("bytes")), "key")
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    parts = F.ceil(F.greatest(F.sum("n") / PART_TEXTS, F.sum("bytes") / PART_BYTES)).cast("int")
+    groups = groups.groupBy("bucket").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), parts.alias("parts"), F.count("*").alias("groups")).where("groups > 1")
+    part, other = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    open_buckets = members.join(groups, "bucket").select(
+        "key", "bucket", (F.col("root") != F.col("largest")).alias("outside"), part.alias("part"), other.alias("other"))
+    open_buckets = open_buckets.select(
+        "key", "bucket", "outside", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    more = materialize(open_buckets, "open").join(texts, "key").groupBy("bucket", "low", "high").applyInArrow(
+        lambda table: _linked_among(table, similarity, size), "a long, b long")
+    return materialize(connected_groups(links.union(more)), "roots")
+
+
+def _linked_among(table: pa.Table, similarity: float, size: int) -> pa.Table:
+    """Compare the texts marked ``outside`` with all; link each text to one of those it is connected with."""
+    data, offsets = utf8(table["text"])
+    keys, counts = shingle_counts(data, offsets, size)
+    rows, outside = table.num_rows, np.flatnonzero(table["outside"].to_numpy())
+    row = np.repeat((keys >> np.uint64(44)).astype(np.int64), counts)
+    total = np.bincount(row, minlength=rows)
+    # the n-th occurrence of a shingle is a column of its own, so that common columns count shared occurrences
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    shingle = np.repeat(keys & np.uint64((1 << 44) - 1), counts)
+    _, column, held = np.unique(mix64(shingle + nth.astype(np.uint64) * _STEP), return_inverse=True, return_counts=True)
+    common = held > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(outside), rows), np.float32)
+    for low in range(0, int(common.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [low, low + _COLUMNS])
+        holds = np.zeros((rows, min(_COLUMNS, int(common.sum()) - low)), np.float32)
+        holds[row[a:b], column[a:b] - low] = 1
+        both += holds[outside] @ holds.T
+    alike = both >= similarity * (total[outside][:, None] + total - both) - 1e-9
+    one, two = np.nonzero(alike)
+    one, first, before = outside[one], np.arange(rows), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        np.minimum.at(first, one, before[two])
+        np.minimum.at(first, two, first[one])
+    ids, linked = table["key"].to_numpy(), first != np.arange(rows)
+    return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
 
 def _marks(ids: pa.Array, keys: np.ndarray, counts: np.ndarray, rows: int) -> pa.RecordBatch:

@@ -57,6 +57,45 @@ def test_groups_equal_brute_force(spark):
     assert all(r.group_size == root.count(r.group_id - 100) for r in found.values())
 
 
+def edited(draw, words, times):
+    """Made-up text: ``words`` with new words at some places, far enough apart to change five shingles each."""
+    words = list(words)
+    for at in draw.sample(range(5, len(words) - 5, 5), times):
+        words[at] = new_word(draw)
+    return words
+
+
+def new_word(draw):
+    return "".join(draw.choice("abcdefghij") for _ in range(8))
+
+
+def assert_groups_of_all_pairs(spark, texts):
+    """Compare with the groups that links between any two texts make; no text may hold a shingle twice."""
+    names = {}
+    holds = np.zeros((len(texts), sum(len(t) for t in texts)), np.float32)
+    for row, words in enumerate(texts):
+        holds[row, [names.setdefault(tuple(words[i : i + 5]), len(names)) for i in range(len(words) - 4)]] = 1
+    holds = holds[:, : len(names)]
+    both, size = holds @ holds.T, holds.sum(axis=1)
+    linked = both >= 0.8 * (size[:, None] + size - both) - 1e-6
+    root, before = np.arange(len(texts)), None
+    while before is None or (root != before).any():
+        before, root = root, np.where(linked, root, len(texts)).min(axis=1)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates(df).collect()}
+    wrong = [i for i in range(len(texts)) if found[i] != root[i]]
+    assert not wrong, f"{len(wrong)} of {len(texts)} texts are in another group"
+    return root
+
+
+def test_copies_that_are_only_like_their_base(spark):
+    draw = random.Random(3)
+    base = [new_word(draw) for _ in range(150)]
+    texts = [edited(draw, base, 3) for _ in range(1200)]
+    texts[700] = base
+    assert not assert_groups_of_all_pairs(spark, texts).any()
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (4, None)], "doc_id long, text string")
     found = sorted(map(tuple, near_duplicates(df).collect()), key=repr)
