@@ -96,6 +96,15 @@ def test_copies_that_are_only_like_their_base(spark):
     assert not assert_groups_of_all_pairs(spark, texts).any()
 
 
+def test_near_pairs_among_many_texts_of_one_template(spark):
+    draw = random.Random(4)
+    template = [new_word(draw) for _ in range(150)]
+    texts = [edited(draw, template, 4) for _ in range(600)]
+    texts += [edited(draw, text, 3) for text in texts]
+    root = assert_groups_of_all_pairs(spark, texts)
+    assert (root[600:] < 600).all() and len(set(root.tolist())) > 300
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (4, None)], "doc_id long, text string")
     found = sorted(map(tuple, near_duplicates(df).collect()), key=repr)
