@@ -32,9 +32,12 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop texts without letters and those in no language of the labelled documents; ``lang`` becomes the one found."""
+    """Drop texts without letters and those in no language of the labelled documents; ``lang`` becomes the one found.
+
+    Texts too short to judge stay.
+    """
     rows = _named(docs)
-    found = identify_language(_texts(rows), fit_languages(docs)).where(f"lang_pred <> 'und' and coverage >= {LEAST_COVERAGE}")
+    found = identify_language(_texts(rows), fit_languages(docs)).where(f"lang_pred <> 'und' and coalesce(coverage, 1) >= {LEAST_COVERAGE}")
     found = found.select(F.col("doc_id").alias("_row"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_row"])
     return rows.join(found, "_row").withColumn("lang", F.col("_lang")).select(*docs.columns)
 

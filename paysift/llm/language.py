@@ -23,6 +23,8 @@ from paysift.llm.words import slices, utf8
 SAMPLE = 2000
 #: Slots of the filter. Four languages fill a few per cent of them.
 SLOTS_LOG2 = 20
+#: Fewer sequences don't tell whether a text is in a known language.
+LEAST_GRAMS = 4
 
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = _LETTER[128:] = True
@@ -37,18 +39,15 @@ class LanguageFilter:
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case sequences of four bytes with letters in the middle, and their rows."""
+    """Lower-case sequences of four bytes with letters in the middle, and each row's first; a space is around each text."""
+    data = np.insert(data, offsets, 32)
     letter = _LETTER[data]
     wide = np.where(letter, data, 32).astype(np.uint32)
     if len(wide) < 4:
         return wide[:0], np.zeros(len(offsets), np.int64)
     grams = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)
-    fits = letter[1:-2] & letter[2:-1]
-    for back in (1, 2, 3):  # not across two texts
-        last = offsets[1:] - back
-        fits[last[(last >= 0) & (last < len(fits))]] = False
-    at = np.flatnonzero(fits)
-    return grams[at], np.searchsorted(at, offsets)
+    at = np.flatnonzero(letter[1:-2] & letter[2:-1])
+    return grams[at], np.searchsorted(at, offsets + np.arange(len(offsets)))
 
 
 def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +102,8 @@ def identify_language(documents: DataFrame, model: LanguageFilter) -> DataFrame:
     ``lang_pred`` is ``und`` for texts that are NULL or have no letters, and when no
     language was learned. ``score`` compares the best language with the next (1: only
     one fits; 0.5: a tie, which the more common language wins; 0: nothing known).
-    ``coverage`` is the share of the text's sequences that its language holds.
+    ``coverage`` is the share of the text's sequences that its language holds,
+    NULL for texts with letters but too few sequences to judge.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -148,4 +148,5 @@ def _decide(data: np.ndarray, offsets: np.ndarray, model: LanguageFilter, chance
     hits[best, np.arange(rows)] = 0
     score = np.where(letters, top / np.maximum(top + hits.max(axis=0), 1e-9), 0)
     names = np.where(letters, np.array(model.languages, object)[best], "und")
-    return [pa.array(names.tolist(), pa.string()), pa.array(score), pa.array(np.minimum(top / np.maximum(total, 1), 1))]
+    coverage = pa.array(np.minimum(top / np.maximum(total, 1), 1), mask=letters & (total < LEAST_GRAMS))
+    return [pa.array(names.tolist(), pa.string()), pa.array(score), coverage]

@@ -27,6 +27,13 @@ def test_language(spark):
     assert {r.lang_pred for r in identify_language(df, nothing).collect()} == {"und"}
 
 
+def test_language_of_very_short_texts(spark):
+    rows = [(i, word, lang) for i, (word, lang) in enumerate([("The.", "en"), ("Of.", "en"), ("Of.", "en"), ("De.", "fr"), ("De.", "fr")] * 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in identify_language(df, fit_languages(df)).collect()}
+    assert all(found[i].lang_pred == lang and found[i].score > 0.5 and found[i].coverage is None for i, _, lang in rows)
+
+
 def test_quality(spark):
     draw = random.Random(2)
     rows = [(i, text(draw, "en") if i % 4 else " ".join(["junk" + draw.choice("xyz") + "##"] * 50), int(i % 4 > 0)) for i in range(300)]

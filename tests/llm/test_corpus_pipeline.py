@@ -38,7 +38,8 @@ CLEAN = [(i, prose(i)) for i in range(40)] + [(None, prose(100)), (None, prose(1
 
 def test_language(spark, folder):
     odd = [(50, None), (51, ""), (52, "12 34"), (53, "zzqx wvvx qqzy xxwv zqzq")]
-    assert found(corpus_pipeline.keep_known_languages(spark, frame(spark, CLEAN + odd), folder)) == Counter(CLEAN)
+    short = [(54, "A."), (55, "De."), (56, "Re.")]
+    assert found(corpus_pipeline.keep_known_languages(spark, frame(spark, CLEAN + odd + short), folder)) == Counter(CLEAN + short)
 
 
 def test_near_duplicates(spark, folder):
