@@ -66,7 +66,11 @@ _tokenizers: dict[str, WordIds] = {}
 
 def text_ids(text: bytes, path: str) -> np.ndarray:
     words = _tokenizers.get(path) or _tokenizers.setdefault(path, WordIds(path))
-    return np.frombuffer(b"".join(map(words.__getitem__, text.lower().split())), "<u4")
+    if b"<|" in text:  # special strings count only as they are written
+        found = [word if b"<|" in word else word.lower() for word in text.split()]
+    else:
+        found = text.lower().split()
+    return np.frombuffer(b"".join(map(words.__getitem__, found)), "<u4")
 
 
 def frequencies(counts: np.ndarray) -> np.ndarray:

@@ -30,6 +30,7 @@ def test_words_give_the_ids_of_the_whole_text():
     whole = Tokenizer.from_file(path)
     draw = random.Random(4)
     pieces = ["The", "É", "é́", "don't", "x's", "!'s", ",", "...", "12.5", "ABC!!", "a.b", " ", "Σ", "İ", "日本", "re.", "ing,", "🙂", "'ll", "$%"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "<|"]
     for _ in range(500):
         text = "".join(draw.choice(pieces) + draw.choice(["", " ", "\n", "\t "]) for _ in range(12))
         assert text_ids(text.encode(), path).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
