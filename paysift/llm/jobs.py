@@ -15,6 +15,7 @@ from paysift.llm.exact_duplicates import exact_duplicates
 from paysift.llm.language import fit_languages, identify_language
 from paysift.llm.mixture import plan_mixture
 from paysift.llm.near_duplicates import near_duplicates
+from paysift.llm.personal_data import KINDS, personal_data
 from paysift.llm.quality import fit_quality, score_quality
 from paysift.llm.repeated_passages import remove_repeats
 from paysift.llm.shards import assign_shards
@@ -111,3 +112,14 @@ def detect_language(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _read(spark, base_dir, "documents").select("doc_id", "text", "lang")
     found = identify_language(documents, fit_languages(documents.where(_fold(3) != 1)))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many emails, IP addresses, cards and phone numbers each document holds, and where all its personal data is."""
+    found = personal_data(_read(spark, base_dir, "documents"))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(places(fixed), 256).alias("base_sha256"), places("spans").alias("spans"))
