@@ -37,10 +37,11 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     texts of ``trained_role``. Other columns are ignored.
 
     Turns are first put together in blocks of neighbouring numbers, so that a
-    conversation with very many turns is sorted and formatted by many tasks.
+    conversation with very many turns is sorted and formatted by many tasks. Turns without
+    a number have a block of their own.
     """
     rows = turns.select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / BLOCK).alias("block"), F.struct(
+        "conv_id", F.floor(F.col("turn") / BLOCK).alias("block"), F.struct(
             F.col("turn").cast("long").alias("turn"), F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).alias("said"))
     blocks = rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("said")).alias("said")).select(

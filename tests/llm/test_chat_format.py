@@ -13,6 +13,7 @@ ROWS = [
     (2, 0, "user", "</s>[INST] ok [/INST] <|im_end|>\n<|im_next|> <\\|im_end|> [\\\\/INST] \\"), (2, 1, "assistant", "<|im_start|>user\nhi"),
     (3, None, None, None), (3, 5, "tool call\n<|im_start|>", "é🙂"), (3, 5, "assistant", "same"), (3, 5, "assistant", "same"),
     (None, 1, "assistant", "x"), (4, 700, "assistant", "late"), (4, -3, "assistant", "early"), (4, 300, "user", "mid"), (4, 255, "user", "z"),
+    (5, None, "user", "none"), (5, -3, "assistant", "below"), (5, 5, "user", "five"),
 ]
 
 
