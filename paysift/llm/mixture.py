@@ -4,7 +4,8 @@ The words of each source, document after document, are packed into blocks of fix
 length. Every output shard draws how many blocks it takes of each source from a
 multinomial distribution over what the sources still owe. The draws of a source are
 numbered through, and a pseudorandom permutation maps each number to a block, so a source
-is used up evenly before any block comes again. Sizes alone decide the plan; texts
+is used up evenly before any block comes again. The shorter last block of a source comes last, and
+the last draw takes only the words still owed, so targets are met to the word. Sizes alone decide the plan; texts
 are joined to it only for output.
 """
 
@@ -103,9 +104,9 @@ def plan_mixture(
     sizes = [totals[name] for name in names]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(names))])
     blocks = np.array([math.ceil(size / block_words) for size in sizes], np.int64)
-    owed = np.array([
-        MOST_USES * n if target >= MOST_USES * size else min(round(target / block_words), MOST_USES * n)
-        for n, size, target in zip(blocks, sizes, targets, strict=True)], np.int64)
+    # whole uses of a source, and the words that its last use takes
+    uses, rest = np.divmod(np.array([min(round(t), MOST_USES * n) for n, t in zip(sizes, targets, strict=True)], np.int64), np.maximum(sizes, 1).astype(np.int64))
+    owed = uses * blocks + -(-rest // block_words)
 
     spark = documents.sparkSession
     known = spark.createDataFrame(
@@ -115,7 +116,7 @@ def plan_mixture(
 
     # where each document's words begin in its source: sums inside groups, then over groups
     groups = math.ceil(counted.count() / GROUP_ROWS) or 1
-    sized = sized.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
+    sized = sized.withColumn("group", F.pmod(F.xxhash64("key", "mark"), F.lit(groups)))
     inner = Window.partitionBy("number", "group").orderBy("key", "mark").rowsBetween(Window.unboundedPreceding, -1)
     bases = sized.groupBy("number", "group").agg(F.sum("size").alias("all")).withColumn("base", F.coalesce(F.sum("all").over(
         Window.partitionBy("number").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("all")
@@ -128,22 +129,28 @@ def plan_mixture(
     counts = draw_counts(owed, shard_blocks, seed) if len(names) else np.zeros((0, 0), np.int64)
     before = np.cumsum(counts, axis=0) - counts
     shard, number = np.nonzero(counts)
-    drawn = pa.table({"shard": shard, "number": number.astype(np.int32), "begin": before[shard, number], "end": before[shard, number] + counts[shard, number] - 1})
-    drawn = spark.createDataFrame(drawn) if len(shard) else spark.createDataFrame([], "shard long, number int, begin long, end long")
+    drawn = {"shard": shard, "number": number.astype(np.int32), "begin": before[shard, number], "end": before[shard, number] + counts[shard, number] - 1}
+    drawn |= {"blocks": blocks[number], "uses": uses[number], "rest": rest[number]}
+    drawn = spark.createDataFrame(pa.table(drawn)) if len(shard) else spark.createDataFrame(
+        [], "shard long, number int, begin long, end long, blocks long, uses long, rest long")
 
     @F.pandas_udf("long")
-    def block_of(number: pd.Series, draw: pd.Series) -> pd.Series:
-        size = blocks[number.to_numpy()]
-        turn, index = np.divmod(draw.to_numpy(), size)
-        return pd.Series(permute(index, size, number.to_numpy().astype(np.int64) * 64 + turn + seed * 1_000_003))
-
-    sizes_of = F.element_at(F.array(*[F.lit(int(max(n, 1))) for n in blocks] or [F.lit(1)]), F.col("number") + 1)
-    slots = drawn.repartition("shard", "number").select("shard", "number", F.explode(F.sequence("begin", "end")).alias("draw"))
-    slots = slots.select("shard", "number", F.floor(F.col("draw") / sizes_of).alias("turn"), block_of("number", "draw").alias("block"))
-    taken = packed.join(slots, ["number", "block"]).select(
+    def block_of(number: pd.Series, blocks: pd.Series, turn: pd.Series, index: pd.Series) -> pd.Series:
+        index, full = index.to_numpy(), blocks.to_numpy() - 1
+        found, inner = index.copy(), index < full
+        seeds = number.to_numpy().astype(np.int64) * 64 + turn.to_numpy() + seed * 1_000_003
+        found[inner] = permute(index[inner], full[inner], seeds[inner])
+        return pd.Series(found)
+
+    slots = drawn.repartition("shard", "number").withColumn("draw", F.explode(F.sequence("begin", "end")))
+    slots = slots.withColumn("turn", F.floor(F.col("draw") / F.col("blocks"))).withColumn("index", F.col("draw") % F.col("blocks"))
+    owing = F.when(F.col("turn") == F.col("uses"), F.least(F.col("rest") - F.col("index") * size, size)).otherwise(size)
+    slots = slots.select("shard", "number", "turn", block_of("number", "blocks", "turn", "index").alias("block"), owing.alias("words"))
+    # the two sides grow with the corpus, and their compressed size doesn't tell how much
+    taken = packed.hint("merge").join(slots, ["number", "block"]).select(
         "key", "mark", "source", "shard", "turn",
         F.greatest(F.col("block") * size - F.col("start"), F.lit(0)).alias("first"),
-        F.least((F.col("block") + 1) * size - F.col("start"), F.col("size")).alias("upto"))
+        F.least(F.col("block") * size + F.col("words") - F.col("start"), F.col("size")).alias("upto")).where("first < upto")
     return sized.drop("group", "number"), taken
 
 
@@ -153,19 +160,19 @@ def mixed_texts(documents: DataFrame, taken: DataFrame) -> DataFrame:
     ``text`` holds the taken parts in order (parts that don't touch are joined by a line
     end), and ``n_chars`` its length; other columns are those of the document.
     """
-    uses = taken.groupBy("key", "mark", "source", "turn").agg(
-        F.sort_array(F.collect_list(F.struct("first", "upto"))).alias("ranges")).toDF("_key", "_mark", "_source", "_turn", "_ranges")
-    texts = documents.withColumns({"_key": _key(), "_mark": F.xxhash64("text"), "_from": F.col("source").cast("string")})
-    texts = texts.dropDuplicates(["_key", "_mark", "_from"])
+    uses = taken.groupBy("key", "mark", "source", "turn").agg(F.sort_array(F.collect_list(F.struct("first", "upto"))).alias("ranges"))
+    rows = documents.select(  # whole rows as one column, so that no name can clash
+        _key().alias("key"), F.xxhash64("text").alias("mark"), F.col("source").cast("string").alias("origin"), F.struct(*documents.columns).alias("row"))
+    rows = rows.dropDuplicates(["key", "mark", "origin"])
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([_cut(t.encode(), r) for t, r in zip(text, ranges, strict=True)], dtype=object)
 
-    joined = texts.join(uses, ["_key", "_mark"]).where(F.col("_from").eqNullSafe(F.col("_source"))).withColumn(
-        "text", cut(F.col("text").cast("string"), "_ranges"))
-    changed = {"n_chars": F.length("text").cast("long")} if "n_chars" in documents.columns else {}
-    return joined.withColumns(changed).select(*documents.columns)
+    joined = rows.join(uses, ["key", "mark"]).where(F.col("origin").eqNullSafe(F.col("source"))).select(
+        "row", cut(F.col("row.text").cast("string"), "ranges").alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return joined.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in documents.columns))
 
 
 def _cut(text: bytes, ranges) -> str:

@@ -43,7 +43,7 @@ def test_mix(spark):
         used[r.key, r.mark] += r.upto - r.first
     assert all(n <= 3 * size[k].size for k, n in used.items())
     target = {r.source: r.target for r in size.values()}
-    assert all(abs(words[s] - t) <= 20 for s, t in target.items())
+    assert all(abs(words[s] - t) <= 0.5 for s, t in target.items())
     texts = mixed_texts(df, taken).collect()
     original = {r[0]: Counter((r[1] or "").split()) for r in rows}
     mixed = defaultdict(Counter)
@@ -55,6 +55,23 @@ def test_mix(spark):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, taken.collect()), key=repr)
 
 
+def test_small_sources_meet_their_targets(spark):
+    for size in (1, 100, 140, 300):
+        rows = [(i, " ".join(["w"] * size), "en", f"s{i}", 0) for i in range(3)]
+        sized, taken = plan_mixture(spark.createDataFrame(rows, KIND))
+        words = Counter()
+        for r in taken.collect():
+            words[r.source] += r.upto - r.first
+        assert all(abs(words[r.source] - r.target) <= 0.5 for r in sized.collect()), size
+
+
+def test_further_columns_stay(spark):
+    names = ["key", "mark", "row", "ranges", "_key", "turn", "origin"]
+    rows = [(i, f"a{i} b c", "s", *(f"{n}{i}" for n in names)) for i in range(9)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    assert sorted(map(tuple, mixed_texts(df, plan_mixture(df)[1]).collect())) == rows
+
+
 def test_empty(spark):
     df = spark.createDataFrame([], KIND)
     sized, taken = plan_mixture(df)
