@@ -84,9 +84,9 @@ def recompress(names: np.ndarray, rounds: int = 2) -> tuple[np.ndarray, np.ndarr
     """
     low = np.arange(len(names))
     high = low + 1
-    for turn in range(rounds):
+    for turn in range(rounds if len(names) else 0):
         if turn == 0:  # runs: a name and its count become one name
-            first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1]))) if len(names) else low
+            first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
             last = np.append(first[1:], len(names)) - 1
             count = (last - first + 1).astype(np.uint64)
             named = np.where(count > 1, mix64(names[first] + count), names[first])

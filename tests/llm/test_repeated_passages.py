@@ -49,3 +49,12 @@ def test_odd_rows(spark):
     rows = [(5, text), (5, text), (None, text), (7, None), (8, ""), (9, "é " * 13), (10, "é " * 13), (11, text + " z")]
     assert found(spark, rows) == expected(rows, 13)
     assert found(spark, []) == []
+
+
+def test_parts_without_words(spark):
+    blank = [(i, [None, "", " \n "][i % 3]) for i in range(9)]
+    rows = [*blank, (20, "a b c d e"), (21, "a b c d e")]
+    for texts, part in ((blank, 1 << 20), (rows, 3)):
+        df = spark.createDataFrame(texts, "doc_id long, text string")
+        found = [(r.doc_id, r.n_words, r.n_removed, r.text) for r in remove_repeats(df, 4, part).collect()]
+        assert sorted(found, key=repr) == expected(texts, 4)
