@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, key string, turn int, lang_pred string"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, key string, turn int, lang_pred string, row string, _row string"
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def prose(seed, words=60):
 
 
 def frame(spark, texts):
-    return spark.createDataFrame([(i, t, "aa", f"s{n % 2}", len(t or ""), 0.5, "k", 3, "x") for n, (i, t) in enumerate(texts)], COLUMNS)
+    return spark.createDataFrame([(i, t, "aa", f"s{n % 2}", len(t or ""), 0.5, "k", 3, "x", "r", "_r") for n, (i, t) in enumerate(texts)], COLUMNS)
 
 
 def found(df):
