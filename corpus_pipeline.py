@@ -23,12 +23,17 @@ LEAST_COVERAGE = 0.3
 
 
 def _named(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of doc_id and text."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    """Whole rows of ``docs`` as one column, beside a key of doc_id and text and the text."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct(*docs.columns).alias("row"))
+
+
+def _plain(rows: DataFrame, docs: DataFrame, **changed) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def _texts(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("_row").alias("doc_id"), "text")
+    return rows.select(F.col("key").alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,22 +43,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """
     rows = _named(docs)
     found = identify_language(_texts(rows), fit_languages(docs)).where(f"lang_pred <> 'und' and coalesce(coverage, 1) >= {LEAST_COVERAGE}")
-    found = found.select(F.col("doc_id").alias("_row"), F.col("lang_pred").alias("_lang")).dropDuplicates(["_row"])
-    return rows.join(found, "_row").withColumn("lang", F.col("_lang")).select(*docs.columns)
+    found = found.select(F.col("doc_id").alias("key"), "lang_pred").dropDuplicates(["key"])
+    return _plain(rows.join(found, "key"), docs, lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; a repeated row counts as one."""
     rows = _named(docs)
-    kept = near_duplicates(_texts(rows)).where("kept").select(F.col("doc_id").alias("_row")).distinct()
-    return rows.dropDuplicates(["_row"]).join(kept, "_row").select(*docs.columns)
+    kept = near_duplicates(_texts(rows)).where("kept").select(F.col("doc_id").alias("key")).distinct()
+    return _plain(rows.dropDuplicates(["key"]).join(kept, "key"), docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter one."""
     rows = _named(docs)
     hits = benchmark_hits(_texts(rows), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    return _plain(rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti"), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
