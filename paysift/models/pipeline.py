@@ -4,11 +4,10 @@ Training: feature table -> reproducible sample -> robust scaler ->
 autoencoder and isolation forest (fitted on executors) -> score bounds ->
 blended score -> recall-targeted threshold -> bundle.
 
-Scoring: new payments are sorted into their customers' real history (a
-semi-join of the stored history to the batch's customers), by arrival if they
-carry it, else by day. History features never look at later payments, in training
-or scoring. They are computed over both, and only the new rows are kept; the
-training table's statistics, encodings and scaler are applied, both models
+Scoring: new payments continue their customers' real history in order of arrival.
+What they need of it is kept in one profile per customer, so scoring rereads no
+stored payments. History features never look at later payments, in training
+or scoring. The training table's statistics, encodings and scaler are applied, both models
 score the rows, and the blend is compared with the model's threshold.
 """
 
@@ -29,9 +28,10 @@ from paysift.operators.feature_table import (
     MODEL_FEATURES,
     FeatureState,
     apply_feature_state,
-    history_features,
     model_inputs,
+    payment_formulas,
 )
+from paysift.operators.profiles import Profiles, continued_history
 from paysift.operators.scoring import blend_scores, flag_anomalies, normalize_scores, recommended_action, risk_level
 from paysift.session import materialize
 
@@ -48,20 +48,20 @@ def scaled_features(rows: DataFrame, scaler: DataFrame, cols=MODEL_FEATURES, kee
 def train_model(
     table: DataFrame,
     state: FeatureState,
-    sample_n: int | None = 100_000,
+    sample_n: int | None = None,
     seed: int = 42,
     epochs: int = 40,
     batch: int = 512,
     shard_rows: int = 200_000,
     trees: int = 500,
-    max_samples: float | int = 0.7,
+    max_samples: float | int = 256,
     max_features: float = 0.8,
     version: str = "local",
 ) -> tuple[RiskModel, DataFrame, list[float]]:
     """Fit the model on a feature table; returns the model, training scores and losses.
 
     ``table`` has ``txn_id``, ``label`` (0/1 or NULL) and the 66 features.
-    With ``sample_n`` the fit uses that many rows drawn by :func:`sample_rows`.
+    All rows are used, 256 of them for each tree. With ``sample_n`` the fit uses that many rows drawn by :func:`sample_rows`.
     """
     base = sample_rows(table, sample_n, seed) if sample_n else table
     base = materialize(base, "training_sample")
@@ -123,19 +123,14 @@ def score_features(rows: DataFrame, model: RiskModel, keep=("txn_id", "customer"
     return out.drop("ae_min", "ae_max", "if_min", "if_max")
 
 
-def score_transactions(new: DataFrame, history: DataFrame, model: RiskModel) -> DataFrame:
-    """Score new payments against their customers' real history.
+def score_transactions(new: DataFrame, known: Profiles, model: RiskModel) -> DataFrame:
+    """Score new payments as of their arrival, against their customers' real history.
 
-    ``new`` and ``history`` have the history-table columns (``txn_id``,
-    ``customer``, ``step``, ``amount``, ``merchant``, ``merchant_location``,
-    ``category``, ``_slot``), and those that arrived from a feed also the ones of
-    :func:`paysift.operators.timeline.in_arrival_order`. Only history of the batch's customers is read
-    (a semi-join); an unknown customer is scored as a first payment.
+    ``new`` has the rows of :func:`paysift.operators.timeline.in_arrival_order`. The past comes from the
+    profiles ``known``, so no stored payment is read; the work grows with the batch and the profiles
+    of its customers. A customer without a profile is scored as a first payment.
     """
-    customers = new.select("customer").distinct()
-    past = history.join(customers, "customer", "left_semi").withColumn("_new", F.lit(False))
-    both = past.unionByName(new.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-    rows = history_features(both).filter(F.col("_new")).drop("_new")
+    rows = payment_formulas(continued_history(new, known))
     rows = apply_feature_state(materialize(rows, "scoring_history"), model.state)
     feats = materialize(model_inputs(rows), "scoring_features")
     return score_features(feats, model)

@@ -42,7 +42,11 @@ def history_features(h: DataFrame) -> DataFrame:
     s = feat.cumulative_features(customer_sequence(h))
     s = feat.time_since_last(s)
     s = as_of_features(s)
-    s = rolling_frames(s)
+    return payment_formulas(rolling_frames(s))
+
+
+def payment_formulas(s: DataFrame) -> DataFrame:
+    """Add the calendar and row-formula features to payments with history features."""
     s = feat.cyclical_features(feat.calendar_features(s))
     s = feat.velocity_features(s)
     s = feat.amount_deviation(s)

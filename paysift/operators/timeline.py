@@ -111,7 +111,7 @@ def customer_sequence(h: DataFrame) -> DataFrame:
     """Add each payment's position and running totals within its customer.
 
     Adds ``seq`` (1-based position), ``cumulative_amount`` (running sum of
-    amount), ``days_since_last_txn`` (step minus the previous payment's step,
+    amount), ``previous_step`` (NULL on the first payment), ``days_since_last_txn`` (step minus the previous payment's step,
     0 on the first one), ``same_day_txn_count`` / ``same_day_total_amount``
     (the customer's whole day, later rows included) and
     ``customer_txn_total`` (the customer's row count).
@@ -155,9 +155,11 @@ def customer_sequence(h: DataFrame) -> DataFrame:
         }
     )
     joined = rows.join(slots, ["customer", period, "_slot"])
-    gap = F.greatest(F.col("step") - F.coalesce("_step_inside", "_prev_step"), F.lit(0))
+    previous = F.coalesce("_step_inside", "_prev_step")
+    gap = F.greatest(F.col("step") - previous, F.lit(0))
     return joined.withColumns(
         {
+            "previous_step": previous,
             "seq": F.col("_n_before") + F.col("_rank"),
             "cumulative_amount": F.col("_amt_before") + F.col("_amt_run"),
             "days_since_last_txn": gap.cast("int"),
@@ -272,19 +274,20 @@ def velocity_outlier(seqd: DataFrame, q: float = 0.95) -> DataFrame:
     )
 
 
-def as_of_features(seqd: DataFrame) -> DataFrame:
+def as_of_features(seqd: DataFrame, blank_merchants: bool = False) -> DataFrame:
     """Same-day, merchant and velocity features of each payment that see no later payment.
 
     Takes rows numbered by :func:`customer_sequence`. Totals of whole earlier days are
     added up first, so a window over payments never holds more than one customer's day.
     ``high_freq_flag_30d`` follows from the row number: velocity rises up to the 30th row,
     so exactly the 2nd to 31st lie above the 95th percentile of the rows so far.
+    A merchant named by empty text counts only with ``blank_merchants``.
     """
     period = "_day" if "_day" in seqd.columns else "step"
     day = ["customer", "merchant", period]
     up_to_here = lambda keys: Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("customer", "merchant").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-    known = F.col("merchant") != ""
+    known = F.col("merchant").isNotNull() if blank_merchants else F.col("merchant") != ""
     days = seqd.where(known).groupBy(*day).agg(F.count("*").alias("_n"), F.sum("amount").alias("_sum"))
     days = days.select(*day, F.sum("_n").over(before).alias("_n"), F.sum("_sum").over(before).alias("_sum"))
     total = lambda earlier, today: F.when(known, F.coalesce(earlier, F.lit(0)) + today).otherwise(0)

@@ -12,6 +12,7 @@ from paysift.operators.cleaning import clean_transactions
 from paysift.session import shared_dir
 from paysift.operators.evaluation import labelled_scores, payment_labels
 from paysift.operators.features import cumulative_features, time_since_last
+from paysift.operators.profiles import Profiles, customer_profiles
 from paysift.operators.scoring import blended, model_params
 from paysift.operators.timeline import customer_sequence, payment_history, rolling_frames
 from paysift.sources.tables import read_table, table_path
@@ -76,6 +77,12 @@ def history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def profiles(spark: SparkSession, base_dir: str) -> Profiles:
+    """The profiles of all customers of H, built once per input (:func:`derived_table`)."""
+    fresh = customer_profiles(history(spark, base_dir))
+    return fresh.map(lambda name, table: derived_table(spark, base_dir, f"profile_{name}", ["payments_raw"], lambda: table))
+
+
 def sequenced(spark: SparkSession, base_dir: str) -> DataFrame:
     """H with positions, running totals, gaps and same-day totals."""
     return time_since_last(cumulative_features(customer_sequence(history(spark, base_dir))))

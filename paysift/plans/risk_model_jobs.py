@@ -9,17 +9,22 @@ below the session's shared folder and loaded when already present.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift.models.autoencoder import fit_autoencoder as _fit_ae
 from paysift.models.autoencoder import reconstruction_errors
-from paysift.models.bundle import STATE_TABLES, RiskModel, load_model, save_model
+from paysift.models import autoencoder, forest, pipeline
+from paysift.models.bundle import STATE_TABLES, RiskModel, find_model, load_model, save_model
 from paysift.models.forest import fit_isolation_forest as _fit_forest
 from paysift.models.forest import isolation_scores
 from paysift.models.pipeline import score_features, score_transactions, scaled_features, train_model
+from paysift.operators import encoding, feature_table as feature_code, features, timeline
 from paysift.operators.cleaning import sample_rows
 from paysift.operators.encoding import fit_robust_scaler
 from paysift.operators.evaluation import binary_metrics, confusion_matrix, prediction_results
@@ -33,8 +38,8 @@ from paysift.operators.feature_table import (
     model_inputs,
 )
 from paysift.operators.timeline import ID_SLOT_BITS, in_arrival_order
-from paysift.plans.inputs import cache_key, cleaned, history
-from paysift.session import fresh_path, materialize, shared_dir
+from paysift.plans.inputs import cache_key, cleaned, profiles
+from paysift.session import fresh_path, lasting_dir, materialize, shared_dir
 from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid_feed_payments
 from paysift.sources.tables import read_table
 from paysift.streaming.sources import path_exists
@@ -53,12 +58,18 @@ JOB_SETTINGS = {
 }
 
 
+#: The modules that decide what a fitted model looks like.
+FITTING_CODE = (autoencoder, encoding, feature_code, features, forest, pipeline, timeline)
+
+
 def _cache_key(spark: SparkSession, base_dir: str, extra) -> str:
     return cache_key(spark, base_dir, ["payments_raw"], extra)
 
 
-def _model_path(spark: SparkSession, base_dir: str, settings: dict) -> str:
-    return f"{shared_dir(spark).rstrip('/')}/models/{_cache_key(spark, base_dir, settings)}"
+def _model_folder(spark: SparkSession, base_dir: str, settings: dict) -> str:
+    """Where models for these payments and settings lie. The key holds the code that fits them, so none outlives it."""
+    code = hashlib.sha1("".join(map(inspect.getsource, FITTING_CODE)).encode()).hexdigest()
+    return f"{lasting_dir(spark).rstrip('/')}/models/{_cache_key(spark, base_dir, [settings, code])}"
 
 
 def labelled_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,14 +102,14 @@ def feature_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Featur
 
 
 def fitted_model(spark: SparkSession, base_dir: str, settings: dict | None = None) -> RiskModel:
-    """The model for ``base_dir``: loaded if this session saved one, else trained and saved."""
+    """The model for ``base_dir``: loaded if this or an earlier application saved one, else trained and saved."""
     settings = settings or JOB_SETTINGS
-    path = _model_path(spark, base_dir, settings)
-    if path_exists(spark, f"{path}/metadata"):
-        return load_model(spark, path)
-    table, state = feature_table(spark, base_dir)
-    model, _, _ = train_model(table, state, version="local", **settings)
-    save_model(model, path)
+    folder = _model_folder(spark, base_dir, settings)
+    path = find_model(spark, folder)
+    if not path:
+        table, state = feature_table(spark, base_dir)
+        model, _, _ = train_model(table, state, version="local", **settings)
+        path = save_model(model, f"{folder}/{uuid.uuid4().hex}")
     return load_model(spark, path)
 
 
@@ -150,14 +161,12 @@ def isolation_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_risk_model(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Fit and save the model; one summary row with the saved path.
 
-    Without ``out_path`` the bundle goes where the scoring jobs of this
-    session look for it, so they reuse it instead of fitting again.
+    Without ``out_path`` the bundle goes where the scoring jobs look for it, so they
+    reuse it instead of fitting again.
     """
     table, state = feature_table(spark, base_dir)
     model, scores, _ = train_model(table, state, version="local", **JOB_SETTINGS)
-    default = _model_path(spark, base_dir, JOB_SETTINGS)
-    target = out_path or (fresh_path(spark, "risk_model") if path_exists(spark, f"{default}/metadata") else default)
-    path = save_model(model, target)
+    path = save_model(model, out_path or f"{_model_folder(spark, base_dir, JOB_SETTINGS)}/{uuid.uuid4().hex}")
     m = model.metadata
     b = m["normalization_params"]
     t = m["threshold"]
@@ -190,10 +199,10 @@ def save_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
     path = save_model(model, fresh_path(spark, "risk_model_copy"))
     again = load_model(spark, path)
     table, _ = feature_table(spark, base_dir)
-    a = score_features(table, model).select("txn_id", F.col("risk_score").alias("original_score"))
-    b = score_features(table, again).select("txn_id", F.col("risk_score").alias("reloaded_score"))
+    once = score_features(table, model, keep=("txn_id", *MODEL_FEATURES)).withColumnRenamed("risk_score", "original_score")
+    both = score_features(once, again, keep=("txn_id", "original_score"))
     same_meta = json.dumps(model.metadata, sort_keys=True) == json.dumps(again.metadata, sort_keys=True)
-    return a.join(b, "txn_id").withColumn(
+    return both.select("txn_id", "original_score", F.col("risk_score").alias("reloaded_score")).withColumn(
         "same", (F.col("original_score") == F.col("reloaded_score")) & F.lit(same_meta)
     )
 
@@ -223,10 +232,10 @@ def backtest_risk_model(spark: SparkSession, base_dir: str, last_step: int = 364
     """Train on payments up to ``last_step`` (the first year) and evaluate on all later ones.
 
     Encodings, amount statistics, scaler, models, bounds and threshold see training rows
-    only. Returns one row of counts and rates; the results per payment are written below
+    only. Payments without a label of 0 or 1 count as history, but neither train nor test. Returns one row of counts and rates; the results per payment are written below
     the shared folder.
     """
-    rows = materialize(history_features(labelled_history(spark, base_dir)), "backtest_history")
+    rows = materialize(history_features(labelled_history(spark, base_dir)).where("label is not null"), "backtest_history")
     past, later = rows.where(F.col("step") <= last_step), rows.where(F.col("step") > last_step)
     state = fit_feature_state(past)
     model, _, _ = train_model(
@@ -260,10 +269,10 @@ def feed_payments(feed: DataFrame) -> DataFrame:
 
 
 def score_payment_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score the feed's payments with the saved model and each customer's real history."""
+    """Score the feed's payments with the saved model, from the stored profiles of their customers."""
     model = fitted_model(spark, base_dir)
     new = feed_payments(read_table(spark, base_dir, "payment_feed"))
-    scored = score_transactions(new, history(spark, base_dir), model)
+    scored = score_transactions(new, profiles(spark, base_dir), model)
     return scored.select(
         "txn_id", "customer", "risk_score", "risk_level", "is_anomaly", "threshold", "action", "ae_error", "if_score"
     )

@@ -33,6 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself, where later applications look too.
+
+    Spark gives each application a folder of its own below it, which :func:`shared_dir` returns.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run's output."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

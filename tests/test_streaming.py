@@ -9,13 +9,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from paysift.sources.tables import MODEL_SCORES_SCHEMA, PAYMENT_FEED_SCHEMA
-from paysift.streaming.customer_state import customer_features_stream, history_summary
 from paysift.streaming.ingest import INGESTED_SCHEMA, PAYMENT_COLUMNS, read_ingested, start_ingest
 from paysift.streaming.monitor import latest_snapshot, start_monitor
 from paysift.streaming.sources import stream_folder
 from paysift.operators.scoring import risk_level
-from paysift.operators.timeline import payment_history
-from paysift.sources.tables import RAW_PAYMENTS_SCHEMA
 
 # Made-up feed messages for the tests: re-sent messages, re-sent payments,
 # broken payloads and quoted fields.
@@ -70,28 +67,6 @@ def test_ingest_restart_equals_one_run(spark):
     assert quarantined.filter(F.col("reason") == "invalid payment").count() == 2
 
 
-def test_customer_features_stream_matches_replay(spark):
-    scratch = tempfile.mkdtemp(prefix="state-")
-    _write_feed_files(spark, f"{scratch}/feed", [[1, 2], [3, 4], [5, 6, 7]])
-    _ingest(spark, f"{scratch}/feed", f"{scratch}/out")
-    history_rows = [(1, "3", "C1", "30", "F", "M1", "food", "5.0", "0", "1", None),
-                    (2, "5", "C1", "30", "F", "M2", "food", "6.0", "0", "1", None)]
-    h = payment_history(spark.createDataFrame(history_rows, RAW_PAYMENTS_SCHEMA))
-    stream = customer_features_stream(stream_folder(spark, f"{scratch}/out/payments", INGESTED_SCHEMA, 1), history_summary(h))
-    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck2").trigger(availableNow=True).start(f"{scratch}/feat")
-    q.awaitTermination()
-    got = {r["txn_id"]: r for r in spark.read.parquet(f"{scratch}/feat").collect()}
-    # C1: history steps 3, 5 (amounts 5, 6, merchants M1, M2), then 101 (5, 10, M1),
-    # 103 (6, 20, M2), 105 (4, 7.5, M1, late), 108 (7, 10, M1).
-    assert got[101]["cumulative_txn_count"] == 3 and got[101]["same_day_txn_count"] == 2
-    assert got[101]["merchant_frequency"] == 2 and got[101]["days_since_last_txn"] == 0
-    assert got[103]["amt_mean_7d"] == (5 + 6 + 10 + 20) / 4
-    assert got[105]["is_late"] and got[105]["days_since_last_txn"] == 0
-    assert got[108]["txn_count_7d"] == 6 and got[108]["merchant_frequency"] == 4
-    assert got[108]["days_since_last_txn"] == 3
-    assert got[102]["cumulative_txn_count"] == 1
-
-
 def test_monitor_keeps_latest_rows(spark):
     scratch = tempfile.mkdtemp(prefix="monitor-")
     rows = [(i, "v3", 0.1 * (i % 7), 0.01 * (i % 5), pd.Timestamp("2012-01-01") + pd.Timedelta(minutes=i)) for i in range(60)]
