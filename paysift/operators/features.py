@@ -2,7 +2,7 @@
 
 Row-level formulas over the history columns of :mod:`paysift.operators.timeline`,
 calendar parts of the payment day, and table-wide amount statistics. The
-model's 66 features and their order are listed in :data:`FEATURE_COLUMNS`.
+model's 66 features and their order are in :data:`paysift.operators.feature_table.MODEL_FEATURES`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from paysift.operators.ordered import average_rank_percentile, scalar_quantiles
 EPS = 1e-8
 
 # The model's input features, in model order: 41 history and calendar
-# features, 23 derived ones, and the two target-encoded columns.
+# features and 23 derived ones. Two target-encoded columns follow them.
 BASE_FEATURES = [
     "amount", "step", "amt_diff_ratio", "merchant_risk_score", "merchant_frequency",
     "txn_count_7d", "amt_sum_7d", "amt_mean_7d", "amt_std_7d", "amt_max_7d", "amt_min_7d",
@@ -41,8 +41,6 @@ DERIVED_FEATURES = [
     "merchant_change_rate", "new_merchant_indicator",
     "amount_vs_historical", "amount_deviation_score",
 ]
-ENCODED_FEATURES = ["merchant", "category"]
-FEATURE_COLUMNS = BASE_FEATURES + DERIVED_FEATURES + ENCODED_FEATURES
 
 
 def _flag(cond):
