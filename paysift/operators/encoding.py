@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.operators.ordered import exact_quantiles, scalar_quantiles
+from paysift.operators.ordered import exact_quantiles, near_quantiles, scalar_quantiles
 
 OTHER = "Other"
 
@@ -113,7 +113,8 @@ def fit_robust_scaler(df: DataFrame, cols: Sequence[str], bounded: bool = False)
     declares a fixed-size input (a training sample): features are then ranked
     in parallel with one another, without splitting each feature's values.
     """
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], buckets=1 if bounded else None)
+    qs = [0.25, 0.5, 0.75]
+    q = exact_quantiles(near_quantiles(df, cols, qs), cols, qs, buckets=1 if bounded else None)
     iqr = F.col("q2") - F.col("q0")
     return q.select(
         "feature",

@@ -18,6 +18,7 @@ weight.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,13 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def _bounds_below(bounds: str, value: Column, most: int) -> Column:
+    """How many of a sorted array's at most ``most`` elements are below ``value``, by binary search."""
+    steps = [F.lit(1 << i) for i in reversed(range(most.bit_length()))]
+    ahead = lambda found, step: F.when(F.get(bounds, found + step - 1) < value, found + step).otherwise(found)
+    return F.aggregate(F.array(*steps), F.lit(0), ahead)
+
+
 def value_ranks(
     df: DataFrame,
     value_col: str,
@@ -60,10 +68,7 @@ def value_ranks(
             keyed = distinct.join(F.broadcast(bounds), groups)
         else:
             keyed = distinct.crossJoin(F.broadcast(bounds))
-        value = F.col(value_col)
-        keyed = keyed.withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b < value.cast("double")))
-        ).drop("_bounds")
+        keyed = keyed.withColumn("_bucket", _bounds_below("_bounds", F.col(value_col).cast("double"), buckets)).drop("_bounds")
     else:
         # One bucket per group: only for inputs whose size is bounded by the
         # caller (for example a fixed-size training sample).
@@ -140,6 +145,31 @@ def exact_quantiles(
     return names.join(found, "feature", "left")
 
 
+def near_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """``cols`` with all values that can't decide the quantiles ``qs`` merged into one value per gap.
+
+    :func:`exact_quantiles` of the result are those of ``df``. An approximate quantile is off by at most
+    1/10,000 of the ranks, which brackets each exact one; values outside the brackets
+    only need counting. They combine before the shuffle, so ranking many columns moves few rows.
+    """
+    error, margins = 1e-4, (0.001, 0.01, 0.1, 1.0)
+    probs = [min(1.0, max(0.0, q + side * m)) for q in sorted(qs) for m in margins for side in (-1, 1)]
+    stats = df.agg(*[F.count(c) for c in cols], *[F.percentile_approx(F.col(c).cast("double"), probs, int(1 / error)) for c in cols]).first()
+    merged = {}
+    for c, n, values in zip(cols, stats[: len(cols)], stats[len(cols) :]):
+        if not n:
+            continue
+        # The narrowest margin that covers the error and both neighbours of the wanted position.
+        pick = next(i for i, m in enumerate(margins) if m >= min(1.0, 2 * error + 2 / n))
+        x, end, out = F.col(c).cast("double"), -math.inf, F
+        for low, high in (values[i : i + 2] for i in range(2 * pick, len(values), 2 * len(margins))):
+            gap = end if math.isinf(end) else end / 2 + low / 2
+            out = out.when(x < low, F.lit(gap)).when(x <= high, x)
+            end = high
+        merged[c] = out.when(x > end, F.lit(math.inf))
+    return df.select(*[merged.get(c, F.col(c)).alias(c) for c in cols])
+
+
 def scalar_quantiles(df: DataFrame, col: str, qs: Sequence[float], prefix: str = "q") -> DataFrame:
     """One-row table of exact quantiles of ``col``: columns ``{prefix}0, {prefix}1, ...``."""
     q = exact_quantiles(df, [col], qs)
