@@ -21,14 +21,19 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Fewest buckets; a session with more shuffle partitions gets as many buckets.
 DEFAULT_BUCKETS = 64
 
 
-def _bounds_below(bounds: str, value: Column, most: int) -> Column:
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets the session's parallelism asks for."""
+    return max(DEFAULT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def bounds_below(bounds: str, value: Column, most: int) -> Column:
     """How many of a sorted array's at most ``most`` elements are below ``value``, by binary search."""
     steps = [F.lit(1 << i) for i in reversed(range(most.bit_length()))]
     ahead = lambda found, step: F.when(F.get(bounds, found + step - 1) < value, found + step).otherwise(found)
@@ -49,7 +54,7 @@ def value_ranks(
     at this value), ``w_below`` (sum over strictly smaller values of the same
     group) and ``w_total`` (sum over the group). NULL values are ignored.
     """
-    buckets = buckets or max(DEFAULT_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = buckets or bucket_count(df.sparkSession)
     weights = dict(weights or {"n": F.lit(1)})
     groups = list(group_cols)
     names = list(weights)
@@ -68,7 +73,7 @@ def value_ranks(
             keyed = distinct.join(F.broadcast(bounds), groups)
         else:
             keyed = distinct.crossJoin(F.broadcast(bounds))
-        keyed = keyed.withColumn("_bucket", _bounds_below("_bounds", F.col(value_col).cast("double"), buckets)).drop("_bounds")
+        keyed = keyed.withColumn("_bucket", bounds_below("_bounds", F.col(value_col).cast("double"), buckets)).drop("_bounds")
     else:
         # One bucket per group: only for inputs whose size is bounded by the
         # caller (for example a fixed-size training sample).

@@ -9,6 +9,7 @@ below the session's shared folder and loaded when already present.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import inspect
 import json
@@ -38,7 +39,7 @@ from paysift.operators.feature_table import (
     model_inputs,
 )
 from paysift.operators.timeline import ID_SLOT_BITS, in_arrival_order
-from paysift.plans.inputs import cache_key, cleaned, profiles
+from paysift.plans.inputs import DEPLOYED_VERSION, cache_key, cleaned, deployed_scores, profiles
 from paysift.session import fresh_path, lasting_dir, materialize, shared_dir
 from paysift.sources.feed import clean_feed_text, parse_transactions_json, valid_feed_payments
 from paysift.sources.tables import read_table
@@ -228,20 +229,27 @@ def explain_scores(spark: SparkSession, base_dir: str, version: str = "v3") -> D
     )
 
 
-def backtest_risk_model(spark: SparkSession, base_dir: str, last_step: int = 364) -> DataFrame:
-    """Train on payments up to ``last_step`` (the first year) and evaluate on all later ones.
+def fit_until(spark: SparkSession, base_dir: str, last_step: int, version: str) -> tuple[RiskModel, DataFrame]:
+    """A model fitted on labelled payments up to day ``last_step``, and all later labelled ones with its features.
 
     Encodings, amount statistics, scaler, models, bounds and threshold see training rows
-    only. Payments without a label of 0 or 1 count as history, but neither train nor test. Returns one row of counts and rates; the results per payment are written below
-    the shared folder.
+    only. Payments without a label of 0 or 1 count as history, but neither train nor test.
     """
-    rows = materialize(history_features(labelled_history(spark, base_dir)).where("label is not null"), "backtest_history")
+    rows = materialize(history_features(labelled_history(spark, base_dir)).where("label is not null"), "labelled_features")
     past, later = rows.where(F.col("step") <= last_step), rows.where(F.col("step") > last_step)
     state = fit_feature_state(past)
     model, _, _ = train_model(
-        model_inputs(apply_feature_state(past, state, fitted_rows=True)), state, version="backtest", **JOB_SETTINGS)
-    scored = score_features(materialize(model_inputs(apply_feature_state(later, state)), "backtest_features"), model)
-    results = materialize(prediction_results(scored, label="label"), "backtest_results")
+        model_inputs(apply_feature_state(past, state, fitted_rows=True)), state, version=version, **JOB_SETTINGS)
+    return model, materialize(model_inputs(apply_feature_state(later, state)), "later_features")
+
+
+def backtest_risk_model(spark: SparkSession, base_dir: str, last_step: int = 364) -> DataFrame:
+    """Train on payments up to ``last_step`` (the first year) and evaluate on all later ones.
+
+    Returns one row of counts and rates; the results per payment are written below the shared folder.
+    """
+    model, later = fit_until(spark, base_dir, last_step, "backtest")
+    results = materialize(prediction_results(score_features(later, model), label="label"), "backtest_results")
     results = results.withColumn("threshold", F.lit(model.threshold))
     cells = confusion_matrix(results, label="actual_fraud")
     return cells.crossJoin(binary_metrics(cells)).select(
@@ -252,6 +260,46 @@ def backtest_risk_model(spark: SparkSession, base_dir: str, last_step: int = 364
     )
 
 
+def updated_registry(registry: DataFrame, candidate: RiskModel, deployed: str, promoted: bool) -> DataFrame:
+    """The registry with ``candidate`` added and a column ``deployed`` that marks the one model in use."""
+    m = candidate.metadata
+    bounds = registry.schema["normalization_params"].dataType.names
+    trained = _dt.datetime.strptime(m["trained_at"], "%Y-%m-%d %H:%M:%S")
+    entry = {"model_version": m["model_version"], "trained_at": trained, "feature_cols": m["feature_cols"], "threshold": m["threshold"],
+             "input_dim": m["input_dim"], "has_cat_encoder": m["has_cat_encoder"],
+             "normalization_params": tuple(m["normalization_params"][k] for k in bounds)}
+    row = registry.sparkSession.createDataFrame([tuple(entry.get(c) for c in registry.columns)], registry.schema)
+    winner = m["model_version"] if promoted else deployed
+    return registry.unionByName(row).withColumn("deployed", F.col("model_version") == winner)
+
+
+def retrain_and_promote(spark: SparkSession, base_dir: str, last_step: int = 640, out_dir: str | None = None) -> DataFrame:
+    """Retrain on payments up to ``last_step`` and promote the new model if it beats the deployed one on later payments.
+
+    Both are judged by F1 on the same labelled payments, those that the deployed model has scored; a tie
+    keeps it. The candidate is saved as ``out_dir/model``, and ``out_dir/model_registry`` lists it with the
+    earlier versions and says which one is deployed now. One row of both models' figures.
+    """
+    out_dir = out_dir or fresh_path(spark, "promotion")
+    registry = read_table(spark, base_dir, "model_registry")
+    model, later = fit_until(spark, base_dir, last_step, f"retrained_to_day_{last_step}")
+    save_model(model, f"{out_dir}/model")
+    known = deployed_scores(spark, base_dir).where("risk_score is not null").select(
+        "txn_id", F.col("risk_score").alias("deployed_score"), F.col("threshold").alias("deployed_threshold"))
+    scored = score_features(later, model, keep=("txn_id", "label")).select(
+        "txn_id", F.col("label").alias("y"), F.col("risk_score").alias("candidate_score"), F.col("threshold").alias("candidate_threshold"))
+    both = materialize(scored.join(known, "txn_id"), "judged_payments")
+    result = both.agg(F.count("*").alias("payments"), F.count_if(F.col("y") == 1).alias("frauds"))
+    limits = {"deployed": registry.where(F.col("model_version") == DEPLOYED_VERSION).first()["threshold"], "candidate": model.threshold}
+    for name, threshold in limits.items():
+        rates = binary_metrics(confusion_matrix(both, score=f"{name}_score", threshold_col=f"{name}_threshold"))
+        result = result.crossJoin(rates.select(
+            F.lit(float(threshold)).alias(f"{name}_threshold"), *[F.col(c).alias(f"{name}_{c}") for c in ("precision", "recall", "f1")]))
+    result = materialize(result.withColumn("promoted", F.col("candidate_f1") > F.col("deployed_f1")), "promotion_figures")
+    updated_registry(registry, model, DEPLOYED_VERSION, result.first()["promoted"]).write.parquet(f"{out_dir}/model_registry")
+    return result
+
+
 def arrived_rows(payments: DataFrame) -> DataFrame:
     """Ingested feed payments as history rows that follow the stored ones in order of arrival."""
     return in_arrival_order(payments.select(

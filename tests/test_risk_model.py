@@ -7,9 +7,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.models.bundle import find_model
+from paysift.models.bundle import find_model, load_model
 from paysift.operators.feature_table import MODEL_FEATURES
 from paysift.plans import model_jobs, risk_model_jobs, stream_jobs
+from paysift.plans.inputs import deployed_scores
 
 SMALL = {"epochs": 2, "trees": 12}
 
@@ -18,7 +19,7 @@ SMALL = {"epochs": 2, "trees": 12}
 def folder(spark, sf_small, tmp_path_factory):
     """The smallest payment tables, with the feed in two files as it arrived."""
     path = tmp_path_factory.mktemp("payments")
-    for name in ("payments_raw", "model_registry"):
+    for name in ("payments_raw", "model_registry", "model_scores"):
         shutil.copy(f"{sf_small}/{name}.parquet", path)
     feed = spark.read.parquet(f"{sf_small}/payment_feed.parquet")
     middle = feed.agg(F.percentile("msg_id", 0.4)).first()[0]
@@ -79,3 +80,27 @@ def test_backtest_leaves_out_other_labels(spark, folder):
     row = risk_model_jobs.backtest_risk_model(spark, folder).first()
     assert row["total_transactions"] == tested == sum(row[c] for c in (
         "true_positives", "false_positives", "false_negatives", "true_negatives"))
+
+
+def test_retrained_model_is_promoted_only_if_better(spark, folder, tmp_path):
+    row = risk_model_jobs.retrain_and_promote(spark, folder, out_dir=str(tmp_path / "new")).first()
+    later = risk_model_jobs.labelled_history(spark, folder).where("step > 640 and label is not null")
+    both = later.join(deployed_scores(spark, folder).where("risk_score is not null"), "txn_id")
+    assert (row["payments"], row["frauds"]) == (both.count(), both.where("label = 1").count())
+    hits, flagged = (both.where(f"risk_score > threshold and label >= {low}").count() for low in (1, 0))
+    assert row["deployed_precision"] == pytest.approx(hits / flagged if flagged else 0)
+    assert row["promoted"] == (row["candidate_f1"] > row["deployed_f1"])
+    registry = spark.read.parquet(str(tmp_path / "new" / "model_registry"))
+    (used,) = registry.where("deployed").collect()
+    assert registry.count() == 4 and (used["model_version"] != "v3") == row["promoted"]
+    saved = load_model(spark, str(tmp_path / "new" / "model"))
+    entry = registry.where(F.col("model_version") == saved.metadata["model_version"]).first()
+    assert (entry["threshold"], entry["feature_cols"]) == (row["candidate_threshold"], saved.feature_cols)
+
+
+@pytest.mark.parametrize("promoted,used", [(True, "new"), (False, "v3")])
+def test_registry_marks_one_model(spark, folder, promoted, used):
+    model = risk_model_jobs.fitted_model(spark, folder)
+    model.metadata["model_version"] = "new"
+    listed = risk_model_jobs.updated_registry(spark.read.parquet(f"{folder}/model_registry.parquet"), model, "v3", promoted)
+    assert [r["model_version"] for r in listed.where("deployed").collect()] == [used]
