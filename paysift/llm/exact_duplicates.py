@@ -1,9 +1,9 @@
 """Find documents whose texts are equal when A-Z count as a-z, and keep the newest of each group.
 
 Texts are compared by a polynomial fingerprint that can be put together from
-parts: chunks are hashed side by side, and a chunk's hash, multiplied by the base
-to the power of its position, adds to the text's. So a huge text needs no
-memory beyond one slice. Texts with equal fingerprints are then compared with
+parts: each chunk is hashed by itself, and a chunk's hash, multiplied by the base
+to the power of its position, adds to the text's. A task holds one text at a
+time in lower case. Texts with equal fingerprints are then compared with
 their group's representative chunk by chunk; any that differ form groups anew.
 """
 

@@ -1,7 +1,8 @@
 """Score text quality by the labels of the most similar labelled texts.
 
-A text becomes counts of neighbouring character classes (letters one by one; capitals,
-digits, white space and signs in groups) and of repeated words. A truncated singular
+A text becomes counts of its words, hashed to a fixed number of terms, of neighbouring
+character classes (letters one by one; capitals, digits, white space and signs in
+groups) and of repeated words. A truncated singular
 value decomposition of labelled texts' counts gives latent vectors. Each document is
 compared with all labelled vectors, exactly and in blocks, and its nearest neighbours
 vote with their similarity.
@@ -24,7 +25,12 @@ SAMPLE = 4000
 DIMENSIONS = 64
 NEIGHBOURS = 16
 
+#: Hashed words: different words rarely share one of so many terms within a text.
+TERMS = 1024
+
 _CLASSES = 48
+_PAIRS = _CLASSES * _CLASSES
+_WIDTH = _PAIRS + TERMS + 2
 
 
 def _classes() -> np.ndarray:
@@ -50,24 +56,30 @@ class LabelledVectors:
 
 
 def text_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Relative counts of class pairs, and the shares of words that repeat the last one or any before."""
-    rows, size = len(offsets) - 1, _CLASSES * _CLASSES
+    """Relative counts of class pairs and words, and the shares of words that repeat the last one or any before.
+
+    Counts enter by their square roots. Words count as written, but for the case of A-Z.
+    """
+    rows, size = len(offsets) - 1, _PAIRS
     pair = np.zeros(0, np.int64)
     if len(data) > 1:
         kind = _CLASS[data]
         pair = rows_of(offsets)[1:] * size + kind[:-1] * _CLASSES + kind[1:]
         edge = offsets[1:-1]
         pair = np.delete(pair, edge[(edge > 0) & (edge < len(data))] - 1)
-    out = np.zeros((rows, size + 2), np.float32)
+    out = np.zeros((rows, _WIDTH), np.float32)
     out[:, :size] = np.bincount(pair, minlength=rows * size).reshape(rows, size)
     out[:, :size] = np.sqrt(out[:, :size] / np.maximum(np.diff(offsets), 1)[:, None])
     starts, ends, first = word_bounds(data, offsets)
     words, row, n = hash_words(data, starts, ends), rows_of(first), np.maximum(np.diff(first), 1)
+    folded = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    term = row * TERMS + (hash_words(folded, starts, ends) >> np.uint64(40)).astype(np.int64) % TERMS
+    out[:, size:-2] = np.sqrt(np.bincount(term, minlength=rows * TERMS).reshape(rows, TERMS) / n[:, None])
     again = np.flatnonzero((words[1:] == words[:-1]) & (row[1:] == row[:-1]))
-    out[:, size] = np.bincount(row[again], minlength=rows) / n
+    out[:, -2] = np.bincount(row[again], minlength=rows) / n
     keys = np.unique(row.astype(np.uint64) << np.uint64(44) | words >> np.uint64(20))
     distinct = np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=rows)
-    out[:, size + 1] = np.where(np.diff(first) > 0, 1 - distinct / n, 0) ** 2
+    out[:, -1] = np.where(np.diff(first) > 0, 1 - distinct / n, 0) ** 2
     return out
 
 
@@ -75,7 +87,7 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> LabelledVectors:
     """Learn from (doc_id, text, quality); rows without text or quality teach nothing."""
     known = labelled.where("quality is not null and text is not null").select("doc_id", "text", "quality")
     size = known.count()
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) < int((1 << 20) * sample / max(size, 1)))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 52)) < int((1 << 52) * sample / max(size, 1)))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,11 +100,10 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> LabelledVectors:
 
     table = chosen.select("doc_id", "text", F.col("quality").cast("int").alias("quality")).mapInArrow(
         counts, "doc_id long, quality int, counts binary").toArrow().sort_by("doc_id")
-    width = _CLASSES * _CLASSES + 2
-    matrix = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
+    matrix = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float16).reshape(-1, _WIDTH).astype(np.float32)
     labels = table["quality"].to_numpy().astype(np.float32)
     if not len(labels):
-        return LabelledVectors(np.zeros(width, np.float32), np.zeros((width, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
+        return LabelledVectors(np.zeros(_WIDTH, np.float32), np.zeros((_WIDTH, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
     held = np.maximum((matrix > 0).sum(axis=0), 1)
     weights = (1 + np.log(len(matrix) / held)).astype(np.float32)
     weights[-2:] = 3

@@ -44,3 +44,11 @@ def test_quality(spark):
     assert all((found[i] >= 0.5) == bool(good) for i, _, good in rows if i % 3 == 0)
     assert found[500] == found[501] == model.share
     assert {r.score for r in score_quality(df, fit_quality(df.limit(0))).collect()} == {0.5}
+
+
+def test_quality_tells_words_of_equal_shape_apart(spark):
+    draw = random.Random(3)  # all digits are one character class, so only whole words differ
+    rows = [(i, " ".join(str(draw.randrange(20) + 100 * (1 + i % 2)) for _ in range(40)), i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = {r.doc_id: r.score for r in score_quality(df, fit_quality(df.where("doc_id < 300"))).collect()}
+    assert all((found[i] >= 0.5) == bool(good) for i, _, good in rows[300:])
