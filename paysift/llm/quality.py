@@ -87,7 +87,7 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> LabelledVectors:
     """Learn from (doc_id, text, quality); rows without text or quality teach nothing."""
     known = labelled.where("quality is not null and text is not null").select("doc_id", "text", "quality")
     size = known.count()
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 52)) < int((1 << 52) * sample / max(size, 1)))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 52)) < int((1 << 52) * min(1, sample / max(size, 1))))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
