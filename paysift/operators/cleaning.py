@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.text import finite_or_null, parse_decimal, strip_quotes, whole_from_double
 from paysift.operators.ordered import exact_quantiles
+from paysift.session import materialize
 
 # Columns parsed as numbers: whole numbers for the day and the label.
 WHOLE_COLUMNS = ("step", "fraud")
@@ -110,11 +111,12 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     One line per ``txn_id``; quotes stripped from all text; numbers parsed;
     unlabelled rows dropped; duplicate records collapsed to their earliest
     line; missing age and amount filled with medians of what is left.
+
+    Copies of a line are equal in every record column, so they collapse with the
+    duplicate records, in one shuffle. The result is written before the medians read it.
     """
-    typed = coerce_numeric(strip_quotes_all(one_line_per_id(raw)))
-    labelled = drop_unlabeled(typed)
-    unique = drop_duplicate_rows(labelled).drop("n_lines")
-    filled = impute_median(unique)
+    labelled = drop_unlabeled(coerce_numeric(strip_quotes_all(raw)))
+    filled = impute_median(materialize(drop_duplicate_rows(labelled).drop("n_lines"), "unique_payments"))
     order = [c for c in raw.columns if c in filled.columns]
     return filled.select(*order)
 
