@@ -30,7 +30,7 @@ class PaymentRisk(Estimator):
         self.settings = settings
 
     def _fit(self, payments: DataFrame) -> PaymentRiskModel:
-        table, state = feature_matrix(payments)
+        table, state = feature_matrix(materialize(payments, "payments"))
         return PaymentRiskModel(train_model(materialize(table, "features"), state, **self.settings)[0])
 
 

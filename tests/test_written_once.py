@@ -20,3 +20,12 @@ def written(spark) -> set[str]:
 def test_medians_read_payments_already_without_duplicates(spark, sf_small):
     files = clean_transactions(raw_payments(spark, sf_small)).inputFiles()
     assert files and all("/unique_payments-" in f for f in files)
+
+
+def test_feature_state_needs_no_history_features(spark, sf_small):
+    payments = history(spark, sf_small)
+    unlabelled = payments.withColumn("label", F.lit(None).cast("int"))
+    for rows, learned in ((payments, payments.where("label is not null")), (unlabelled, unlabelled)):
+        state = fit_feature_state(rows)
+        assert state.encoder.where("column = 'merchant'").count() == learned.select("merchant").distinct().count()
+        assert 0 < state.prior.first()["_prior"] < 1
