@@ -29,3 +29,13 @@ def test_feature_state_needs_no_history_features(spark, sf_small):
         state = fit_feature_state(rows)
         assert state.encoder.where("column = 'merchant'").count() == learned.select("merchant").distinct().count()
         assert 0 < state.prior.first()["_prior"] < 1
+
+
+def test_fitting_writes_no_wide_copies(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(risk_model_jobs, "JOB_SETTINGS", risk_model_jobs.JOB_SETTINGS | {"epochs": 1, "trees": 4})
+    before = written(spark)
+    assert risk_model_jobs.fit_isolation_forest(spark, sf_small).select("tree").distinct().count() == 4
+    model, later = risk_model_jobs.fit_until(spark, sf_small, 364, "test")
+    assert model.threshold and later.where("step <= 364").count() == 0
+    new = written(spark) - before
+    assert "labelled_features" in new and not new & {"training_sample", "training_scaled", "history_features", "later_features"}
