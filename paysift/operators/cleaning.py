@@ -77,14 +77,10 @@ def drop_duplicate_rows(df: DataFrame, id_col: str = "txn_id", keep_cols: tuple[
     """
     record = [c for c in RECORD_COLUMNS if c in df.columns]
     kept = [c for c in keep_cols if c in df.columns]
-    first = F.min(F.struct(F.col(id_col), *[F.col(c) for c in kept])).alias("_first")
-    grouped = df.groupBy(*record).agg(first, F.count(F.lit(1)).alias("n_lines"))
-    return grouped.select(
-        F.col("_first." + id_col).alias(id_col),
-        *record,
-        *[F.col("_first." + c).alias(c) for c in kept],
-        "n_lines",
-    )
+    # Numbers and times, not a struct of them: Spark then groups by hash and sorts nothing.
+    firsts = [F.min(id_col).alias(id_col), *[F.min_by(c, id_col).alias(c) for c in kept]]
+    grouped = df.groupBy(*record).agg(*firsts, F.count(F.lit(1)).alias("n_lines"))
+    return grouped.select(id_col, *record, *kept, "n_lines")
 
 
 def impute_median(df: DataFrame, cols=("age", "amount"), relative_error: float = 0.0) -> DataFrame:

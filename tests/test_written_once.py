@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from paysift.operators.cleaning import clean_transactions
+from paysift.operators.cleaning import clean_transactions, coerce_numeric, drop_duplicate_rows, strip_quotes_all
 from paysift.operators.feature_table import fit_feature_state
 from paysift.plans import risk_model_jobs
 from paysift.plans.inputs import history, raw_payments
@@ -39,3 +39,9 @@ def test_fitting_writes_no_wide_copies(spark, sf_small, monkeypatch):
     assert model.threshold and later.where("step <= 364").count() == 0
     new = written(spark) - before
     assert "labelled_features" in new and not new & {"training_sample", "training_scaled", "history_features", "later_features"}
+
+
+def test_duplicates_are_found_without_sorting(spark, sf_small, capsys):
+    drop_duplicate_rows(coerce_numeric(strip_quotes_all(raw_payments(spark, sf_small)))).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
