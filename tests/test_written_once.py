@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from paysift.operators.cleaning import clean_transactions, coerce_numeric, drop_duplicate_rows, strip_quotes_all
 from paysift.operators.feature_table import fit_feature_state
-from paysift.plans import risk_model_jobs
+from paysift.plans import monitoring_jobs, risk_model_jobs
 from paysift.plans.inputs import history, raw_payments
-from paysift.session import shared_dir
+from paysift.session import materialize, shared_dir
 
 
 def written(spark) -> set[str]:
@@ -45,3 +45,12 @@ def test_duplicates_are_found_without_sorting(spark, sf_small, capsys):
     drop_duplicate_rows(coerce_numeric(strip_quotes_all(raw_payments(spark, sf_small)))).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_kept_lines_are_not_written_again(spark, sf_small, monkeypatch):
+    tables = {}
+    keep = lambda df, name: tables.setdefault(name, materialize(df, name))
+    monkeypatch.setattr(monitoring_jobs, "materialize", keep)
+    monitoring_jobs.account_for_raw_lines(spark, sf_small)
+    assert list(tables) == ["judged_lines"]
+    assert tables["judged_lines"].where("fate = 'kept' and copies = 1 and line is not null").count() == 0
