@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators.cleaning import clean_transactions, coerce_numeric, drop_duplicate_rows, strip_quotes_all
 from paysift.operators.feature_table import fit_feature_state
+from paysift.operators.timeline import customer_sequence, payment_history, rolling_frames
 from paysift.plans import monitoring_jobs, risk_model_jobs
 from paysift.plans.inputs import history, raw_payments
 from paysift.session import materialize, shared_dir
@@ -47,6 +48,18 @@ def test_duplicates_are_found_without_sorting(spark, sf_small, capsys):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_frames_of_a_busy_customer_are_spread(spark):
+    text = {"customer": F.lit("C1"), "step": (F.col("txn_id") / 100).cast("int").cast("string"), "amount": F.lit("2.5"), "merchant": F.lit("M1"),
+            "merchant_location": F.lit("1"), "category": F.lit("food"), "fraud": F.lit("0")}
+    frames = rolling_frames(customer_sequence(payment_history(spark.range(80_000).withColumnRenamed("id", "txn_id").withColumns(text))))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = frames.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("amt_sum_7d").alias("sum")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(t["n"] for t in tasks) == 80_000 and len(tasks) > 1
+
+
 def test_kept_lines_are_not_written_again(spark, sf_small, monkeypatch):
     tables = {}
     keep = lambda df, name: tables.setdefault(name, materialize(df, name))
