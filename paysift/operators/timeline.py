@@ -43,6 +43,7 @@ def payment_history(
     raw: DataFrame,
     id_slot_bits: int = ID_SLOT_BITS,
     extra: tuple[str, ...] = ("category", "fraud"),
+    parts: int | None = None,
 ) -> DataFrame:
     """Raw payment lines to the history table H.
 
@@ -55,7 +56,8 @@ def payment_history(
     and parsed after the shuffle: copies of a line meet in one partition,
     parsing runs at full parallelism whatever the input file layout, and the
     output is clustered for the per-customer windows (which partition on
-    ``(customer, step, slot)`` or ``(customer, block)`` downstream).
+    ``(customer, step, slot)`` or ``(customer, block)`` downstream). Each task keeps the
+    distinct lines of its part in memory; ``parts`` sets how many there are, by default the session does.
     """
     present = set(raw.columns)
 
@@ -79,7 +81,7 @@ def payment_history(
         raw.select(*text)
         .filter(F.col("customer").isNotNull())
         .withColumn("_slot", F.shiftright("txn_id", id_slot_bits))
-        .repartition("customer", "_slot")
+        .repartition(*([parts] if parts else []), "customer", "_slot")
         .distinct()
     )
     numbers = lines.withColumns(

@@ -19,6 +19,8 @@ from paysift.sources.tables import read_table, table_path
 from paysift.streaming.sources import path_exists
 
 DEPLOYED_VERSION = "v3"
+#: Stored bytes of payment lines that one task parses, some 200,000 lines. They take many times that in memory.
+PART_BYTES = 4 << 20
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str, names) -> list:
@@ -64,6 +66,13 @@ def raw_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "payments_raw")
 
 
+def history_parts(spark: SparkSession, base_dir: str) -> int | None:
+    """How many parts the payment lines need so that none outgrows a task; None if the session's number will do."""
+    stored = sum(size for _, size, _ in input_fingerprint(spark, base_dir, ["payments_raw"]))
+    parts = -(-stored // PART_BYTES)
+    return parts if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The history table H: one parsed row per ``txn_id`` with a customer, step and amount.
 
@@ -73,7 +82,8 @@ def history(spark: SparkSession, base_dir: str) -> DataFrame:
     parsing the raw text again for each read or each job.
     """
     return derived_table(
-        spark, base_dir, "history", ["payments_raw"], lambda: payment_history(raw_payments(spark, base_dir))
+        spark, base_dir, "history", ["payments_raw"],
+        lambda: payment_history(raw_payments(spark, base_dir), parts=history_parts(spark, base_dir)),
     )
 
 
