@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from paysift.sources.tables import MODEL_SCORES_SCHEMA, PAYMENT_FEED_SCHEMA
-from paysift.streaming.ingest import INGESTED_SCHEMA, PAYMENT_COLUMNS, read_ingested, start_ingest
+from paysift.streaming.ingest import INGESTED_SCHEMA, PAYMENT_COLUMNS, read_ingested, split_feed_batch, start_ingest
 from paysift.streaming.monitor import latest_snapshot, start_monitor
 from paysift.streaming.sources import stream_folder
 from paysift.operators.scoring import risk_level
@@ -124,3 +124,14 @@ def test_stream_features_equal_batch_replay_on_real_tables(spark, sf_small):
         for c in cols:
             x, y = a[k][c], r[c]
             assert (abs(x - y) < 1e-9) if isinstance(y, float) else x == y, (k, c, x, y)
+
+
+def test_unusable_messages_are_found_without_moving_the_feed(spark):
+    # Made-up messages: one payment, none, and text that is not JSON.
+    payloads = ['{"txn_id": 1, "step": 2, "customer": "C1", "amount": 3.5}', "[]", "null", "[null]", "{", None]
+    batch = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], "msg_id long, received_at timestamp_ntz, payload string")
+    valid, quarantined = split_feed_batch(batch)
+    assert [r["txn_id"] for r in valid.collect()] == [1]
+    assert {(r["msg_id"], r["reason"]) for r in quarantined.collect()} == {(i, "no payment objects") for i in range(1, 6)}
+    plan = quarantined._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
